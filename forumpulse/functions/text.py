@@ -48,7 +48,10 @@ _WORD_PARTS = r"(?s)^([.!?,;:\"']*)(.*?)([.!?,;:\"']*)$"
 # space never serves two runs.
 _CLAUSE_BREAK = r" [\"']*[.!?,;:][.!?,;:\"']*|[\"']*[.!?,;:][.!?,;:\"']* "
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -88,7 +91,7 @@ def word_tokens(word: Column) -> Column:
     lead = F.regexp_extract(word, _WORD_PARTS, 1)
     core = F.regexp_extract(word, _WORD_PARTS, 2)
     trail = F.regexp_extract(word, _WORD_PARTS, 3)
-    core_arr = F.when(core == F.lit(""), _EMPTY_STRINGS).otherwise(F.array(core))
+    core_arr = F.when(core == F.lit(""), _empty_strings()).otherwise(F.array(core))
     return F.concat(_chars_without_quotes(lead), core_arr, _chars_without_quotes(trail))
 
 
@@ -125,7 +128,7 @@ def clause_ngrams(clause: Column, n: int) -> Column:
         starts, lambda i: F.concat_ws("_", *[F.get(clause, i + k) for k in range(n)])
     )
     # sequence(0, -1) counts down, so short clauses must be excluded explicitly.
-    return F.when(F.size(clause) >= n, grams).otherwise(_EMPTY_STRINGS)
+    return F.when(F.size(clause) >= n, grams).otherwise(_empty_strings())
 
 
 def ngrams(clause_list: Column | str, n: int) -> Column:

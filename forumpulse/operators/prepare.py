@@ -18,6 +18,7 @@ from forumpulse.functions.scalars import (
 )
 from forumpulse.operators.skew import ROW_KEY, find_hot_keys, salted_join
 
+LABEL_KEY = "label_key"
 QUOTE_MARK = "&gt"
 SARCASM_MARK = "/s"
 DEFAULT_SEED = 42
@@ -118,16 +119,18 @@ def join_labels(comments: DataFrame, labels: DataFrame, target_tasks: int | None
     """Pair each comments row with each label row of the same id; nothing is deduplicated.
 
     Output (body, labeldem, labelgop, labeldjt, Input_id), plus ``row_key``
-    when the comments carry one. Hot comment ids are salted.
+    when the comments carry one and ``label_key`` when the labels carry one
+    (together they identify a pair). Hot comment ids are salted.
     """
     left = comments.select("id", "body", *([ROW_KEY] if ROW_KEY in comments.columns else []))
-    right = labels.select("Input_id", "labeldem", "labelgop", "labeldjt")
+    label_extra = [LABEL_KEY] if LABEL_KEY in labels.columns else []
+    right = labels.select("Input_id", "labeldem", "labelgop", "labeldjt", *label_extra)
     if ROW_KEY in left.columns:
         hot = find_hot_keys(left.select("id"), "id", target_tasks)
         joined = salted_join(left, right, "id", "Input_id", hot, salt_by=[ROW_KEY])
     else:
         joined = left.join(right, left["id"] == right["Input_id"], "inner")
-    extra = [ROW_KEY] if ROW_KEY in left.columns else []
+    extra = ([ROW_KEY] if ROW_KEY in left.columns else []) + label_extra
     return joined.select("body", "labeldem", "labelgop", "labeldjt", "Input_id", *extra)
 
 

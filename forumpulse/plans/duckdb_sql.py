@@ -279,3 +279,59 @@ SELECT term, count(*) AS doc_freq FROM (
   SELECT DISTINCT doc, unnest(g) AS term FROM (
     SELECT row_number() OVER () AS doc, {_grams(_clauses(_clean('body')))} AS g FROM comments))
 GROUP BY term HAVING count(*) >= 10"""
+
+EXTRACT_PROBABILITY = FLAGGED_CTES + "SELECT cid, pos_probability AS probability FROM flags"
+
+VECTORIZE = FLAGGED_CTES + f"""
+, jl AS (
+  SELECT l.Input_id, c.body FROM comments c JOIN comment_labels l ON c.id = l.Input_id
+),
+jl_terms AS (
+  SELECT Input_id, unnest(list_distinct({_grams(_clauses(_clean('body')))})) AS term FROM jl
+)
+SELECT t.Input_id, v.term_index, v.term FROM jl_terms t JOIN vocab v ON t.term = v.term"""
+
+MEGATHREAD_WINDOW_SENTIMENT = FLAGGED_CTES + f"""
+, mega AS (
+  SELECT substr(link_id, 4) AS t FROM comments WHERE link_id IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, t LIMIT 1
+)
+SELECT make_timestamp(CAST(timestamp - (timestamp % 600 + 600) % 600 AS BIGINT) * 1000000) AS window_start,
+       count(*) AS comments, {_SHARES}
+FROM flags WHERE link_id = (SELECT t FROM mega) AND timestamp IS NOT NULL GROUP BY 1"""
+
+
+def _auc_for(head: str, score: str, label: str) -> str:
+    # Mann-Whitney: for each distinct score, positives there times (negatives below + half the tied negatives).
+    return f"""
+SELECT '{head}' AS head,
+       CASE WHEN sum(p) = 0 OR sum(n) = 0 THEN NULL
+            ELSE sum(p * (below + 0.5 * n)) / (CAST(sum(p) AS DOUBLE) * sum(n)) END AS auc,
+       CAST(sum(p) AS BIGINT) AS positives, CAST(sum(n) AS BIGINT) AS negatives
+FROM (
+  SELECT s, p, n, coalesce(sum(n) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM (SELECT {score} AS s, sum({label}) AS p, count(*) - sum({label}) AS n FROM lab_scored GROUP BY 1)
+)"""
+
+
+EVALUATE_AUC = FLAGGED_CTES + f"""
+, lab AS (
+  SELECT row_number() OVER () AS rk, c.body, l.labeldjt
+  FROM comments c JOIN comment_labels l ON c.id = l.Input_id WHERE c.body IS NOT NULL
+),
+lab_terms AS (
+  SELECT rk, unnest(list_distinct({_grams(_clauses(_clean('body')))})) AS term FROM lab
+),
+lab_sums AS (
+  SELECT t.rk, sum(w.w_pos) AS z_pos, sum(w.w_neg) AS z_neg
+  FROM lab_terms t JOIN weights w ON t.term = w.term GROUP BY t.rk
+),
+lab_scored AS (
+  SELECT coalesce(m.z_pos, 0.0) AS z_pos, coalesce(m.z_neg, 0.0) AS z_neg,
+         coalesce(CAST(l.labeldjt = 1 AS INTEGER), 0) AS is_pos,
+         coalesce(CAST(l.labeldjt = -1 AS INTEGER), 0) AS is_neg
+  FROM lab l LEFT JOIN lab_sums m ON l.rk = m.rk
+)
+{_auc_for('positive', 'z_pos', 'is_pos')}
+UNION ALL
+{_auc_for('negative', 'z_neg', 'is_neg')}"""

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.functions.scalars import strip_link_prefix
 from forumpulse.operators import heads as hd
 from forumpulse.operators import prepare as pp
 from forumpulse.operators.skew import ROW_KEY, spread, with_row_key
@@ -42,14 +43,19 @@ class ScoringSettings:
 
 
 def labelled_comments(comments: DataFrame, labels: DataFrame, target_tasks: int | None = None) -> DataFrame:
-    """join_labels rows, each with a unique ``row_key`` taken at the comments scan."""
-    return pp.join_labels(with_row_key(comments.select("id", "body")), labels, target_tasks)
+    """join_labels rows; ``row_key`` (comments scan) and ``label_key`` (labels scan)
+    together identify each pair, exact copies included."""
+    keyed_labels = with_row_key(labels, pp.LABEL_KEY)
+    return pp.join_labels(with_row_key(comments.select("id", "body")), keyed_labels, target_tasks)
+
+
+LABELLED_KEYS = [ROW_KEY, pp.LABEL_KEY]
 
 
 def labelled_grams(comments: DataFrame, labels: DataFrame, target_tasks: int | None = None) -> DataFrame:
-    """Labelled rows with a body: (Input_id, labeldjt, grams, body, row_key)."""
+    """Labelled rows with a body: (Input_id, labeldjt, body, row_key, label_key, grams)."""
     rows = labelled_comments(comments, labels, target_tasks).where(F.col("body").isNotNull())
-    return add_grams(spread(rows.select("Input_id", "labeldjt", "body", ROW_KEY)))
+    return add_grams(spread(rows.select("Input_id", "labeldjt", "body", *LABELLED_KEYS)))
 
 
 def fit_stance_vocabulary(
@@ -132,3 +138,19 @@ def fixed_head_scores(
     """score_comments rows: (cid, link_id, pos_probability, neg_probability)."""
     flags = fixed_head_flags(comments, submissions, labels, settings)
     return flags.select("cid", "link_id", "pos_probability", "neg_probability")
+
+
+def busiest_thread(comments: DataFrame) -> str | None:
+    """The thread (link_id without prefix) with the most comment rows; ties to the smallest.
+
+    A grouped count over one narrow column, then a top-1: partial aggregation
+    keeps the shuffle to one row per thread and task.
+    """
+    counts = (
+        comments.select(strip_link_prefix("link_id").alias("t"))
+        .where(F.col("t").isNotNull())
+        .groupBy("t")
+        .count()
+    )
+    top = counts.orderBy(F.desc("count"), F.asc("t")).limit(1).collect()
+    return top[0]["t"] if top else None

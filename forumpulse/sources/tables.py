@@ -45,8 +45,9 @@ class SchemaMismatch(ValueError):
     """A required input column is missing or has the wrong type."""
 
 
-def check_columns(df: DataFrame, required: T.StructType, table: str) -> DataFrame:
-    """Return ``df`` restricted to the ``required`` columns, or raise naming the bad column."""
+def check_columns(df: DataFrame, required: T.StructType, table: str, keep_all: bool = False) -> DataFrame:
+    """Return ``df`` restricted to the ``required`` columns (or whole, with ``keep_all``),
+    or raise naming the bad column."""
     actual = {f.name: f.dataType for f in df.schema.fields}
     for field in required.fields:
         if field.name not in actual:
@@ -56,6 +57,8 @@ def check_columns(df: DataFrame, required: T.StructType, table: str) -> DataFram
                 f"{table}: column '{field.name}' has type {actual[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    if keep_all:
+        return df
     return df.select(*[field.name for field in required.fields])
 
 
@@ -63,9 +66,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_comments(spark: SparkSession, path: str) -> DataFrame:
-    """comments(id, body, created_utc, author_flair_text, link_id, score) from Parquet."""
-    return check_columns(spark.read.parquet(path), COMMENTS_SCHEMA, "comments")
+def read_comments(spark: SparkSession, path: str, keep_all: bool = False) -> DataFrame:
+    """comments(id, body, created_utc, author_flair_text, link_id, score) from Parquet.
+
+    With ``keep_all`` every stored column is kept (the six are still checked).
+    """
+    return check_columns(spark.read.parquet(path), COMMENTS_SCHEMA, "comments", keep_all)
 
 
 def read_submissions(spark: SparkSession, path: str) -> DataFrame:
@@ -89,6 +95,10 @@ class ForumTables:
     def comments(self) -> DataFrame:
         return read_comments(self.spark, table_path(self.folder, COMMENTS_TABLE))
 
+    @property
+    def comments_all_columns(self) -> DataFrame:
+        return read_comments(self.spark, table_path(self.folder, COMMENTS_TABLE), keep_all=True)
+
     @property
     def submissions(self) -> DataFrame:
         return read_submissions(self.spark, table_path(self.folder, SUBMISSIONS_TABLE))
