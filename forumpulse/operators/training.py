@@ -11,17 +11,20 @@ Rows are split and folded by a hash of the comment id, so splits and folds
 are repeatable and independent of partitioning. Training features are
 persisted once and reused by all fits; logistic regression aggregates its
 gradients with ``treeAggregate``, so no fit funnels data into one task.
+Cross-validation is written out (rather than ``CrossValidator``) so that the
+AUC of every fold is reported, not only the mean; independent fits run
+concurrently as ``CrossValidator(parallelism=...)`` would run them.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +48,7 @@ class TrainingSettings:
     folds: int = 5
     train_fraction: float = 0.8
     seed: int = pp.DEFAULT_SEED
-    parallelism: int = 2
+    parallelism: int = 6
     target_tasks: int | None = None
 
 
@@ -128,77 +131,116 @@ def training_table(labelled: DataFrame, settings: TrainingSettings) -> DataFrame
     )
 
 
-def _auc(model: LogisticRegressionModel, head: str, rows: DataFrame) -> float | None:
-    counts = rows.agg(F.sum(head).alias("p"), F.count(F.lit(1)).alias("n")).first()
-    positives = int(counts["p"] or 0)
-    if positives == 0 or positives == int(counts["n"]):
-        return None
-    return float(evaluator(head).evaluate(model.transform(rows)))
+def _class_counts(rows: DataFrame, by: str) -> dict:
+    """{group: (rows, positives per head)} in one aggregation."""
+    out = {}
+    for r in rows.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(h).alias(h) for h in HEADS]
+    ).collect():
+        out[r[by]] = (int(r["n"]), {h: int(r[h] or 0) for h in HEADS})
+    return out
+
+
+def _evaluable(counts, head: str) -> bool:
+    return counts is not None and 0 < counts[1][head] < counts[0]
 
 
 def fit_heads(features: DataFrame, vocabulary: Vocabulary, settings: TrainingSettings) -> StanceModels:
-    """Fit both heads once on all of ``features`` (no cross-validation)."""
-    pos = estimator("positive", settings).fit(features)
-    neg = estimator("negative", settings).fit(features)
-    return StanceModels(vocabulary, feature_model(vocabulary), pos, neg)
+    """Fit both heads once on all of ``features`` (no cross-validation), concurrently."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pos = pool.submit(estimator("positive", settings).fit, features)
+        neg = pool.submit(estimator("negative", settings).fit, features)
+        return StanceModels(vocabulary, feature_model(vocabulary), pos.result(), neg.result())
 
 
 def train_without_validation(labelled: DataFrame, settings: TrainingSettings | None = None) -> StanceModels:
     """Vocabulary and both heads fitted on every labelled row."""
     s = settings or TrainingSettings()
-    vocab = fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
-    table = feature_model(vocab).transform(training_table(labelled, s))
-    table = table.select("features", "positive", "negative").persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return fit_heads(table, vocab, s)
+        vocab = fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
+        table = feature_model(vocab).transform(training_table(labelled, s))
+        table = table.select("features", "positive", "negative").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return fit_heads(table, vocab, s)
+        finally:
+            table.unpersist()
     finally:
-        table.unpersist()
+        labelled.unpersist()
 
 
 def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | None = None) -> TrainingReport:
     """Vocabulary on all labelled rows; per head, k-fold selection over the grid on the
-    training share, a refit of the best setting, and AUC on the held-out share."""
+    training share, a refit of the best setting, and AUC on the held-out share.
+
+    The fits are independent Spark jobs, so up to ``parallelism`` of them run at
+    once (as ``CrossValidator(parallelism=...)`` does); with a one-point grid the
+    refits need no selection and run alongside the folds.
+    """
     s = settings or TrainingSettings()
-    vocab = fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
-    table = feature_model(vocab).transform(training_table(labelled, s)).select(
-        "Input_id", "features", "positive", "negative", "in_train", "fold"
-    )
-    table = table.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train = table.where("in_train")
-        test = table.where("NOT in_train")
-        counts = table.groupBy("in_train").count().collect()
-        n_train = sum(r["count"] for r in counts if r["in_train"])
-        n_test = sum(r["count"] for r in counts if not r["in_train"])
-        fold_sizes = {r["fold"]: r["count"] for r in train.groupBy("fold").count().collect()}
-        fitted: dict[str, LogisticRegressionModel] = {}
-        report = TrainingReport(models=None, train_rows=n_train, test_rows=n_test)  # type: ignore[arg-type]
+        vocab = fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
+        table = feature_model(vocab).transform(training_table(labelled, s)).select(
+            "Input_id", "features", "positive", "negative", "in_train", "fold"
+        )
+        table = table.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return _cross_validate(table, vocab, s)
+        finally:
+            table.unpersist()
+    finally:
+        labelled.unpersist()
+
+
+def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) -> TrainingReport:
+    train = table.where("in_train")
+    test = table.where("NOT in_train")
+    sides = _class_counts(table, "in_train")
+    n_train = sides.get(True, (0, {}))[0]
+    n_test = sides.get(False, (0, {}))[0]
+    folds = _class_counts(train, "fold")
+
+    def fit(head: str, reg: float, rows: DataFrame) -> LogisticRegressionModel:
+        return estimator(head, s, reg).fit(rows)
+
+    def fold_auc(head: str, reg: float, fold: int) -> float | None:
+        if not _evaluable(folds.get(fold), head):
+            return None
+        model = fit(head, reg, train.where(F.col("fold") != fold))
+        return float(evaluator(head).evaluate(model.transform(train.where(F.col("fold") == fold))))
+
+    report = TrainingReport(models=None, train_rows=n_train, test_rows=n_test)  # type: ignore[arg-type]
+    grid = list(s.reg_params)
+    with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
+        fold_jobs = {
+            (head, reg, fold): pool.submit(fold_auc, head, reg, fold)
+            for head in HEADS for reg in grid for fold in range(s.folds)
+        }
+        early_refits = {head: pool.submit(fit, head, grid[0], train) for head in HEADS} if len(grid) == 1 else {}
+        fold_aucs = {k: f.result() for k, f in fold_jobs.items()}
+        best: dict[str, float] = {}
         for head in HEADS:
-            lr = estimator(head, s)
-            grid = ParamGridBuilder().addGrid(lr.regParam, list(s.reg_params)).build()
-            cv = CrossValidator(
-                estimator=lr,
-                estimatorParamMaps=grid,
-                evaluator=evaluator(head),
-                foldCol="fold",
-                numFolds=s.folds,
-                parallelism=s.parallelism,
-                collectSubModels=True,
-            )
-            cv_model: CrossValidatorModel = cv.fit(train)
-            best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
-            fitted[head] = cv_model.bestModel
-            report.cv_auc[head] = float(cv_model.avgMetrics[best])
-            report.test_auc[head] = _auc(cv_model.bestModel, head, test)
+            means = {}
+            for reg in grid:
+                vals = [fold_aucs[(head, reg, f)] for f in range(s.folds) if fold_aucs[(head, reg, f)] is not None]
+                means[reg] = sum(vals) / len(vals) if vals else None
+            best[head] = max(grid, key=lambda r: -1.0 if means[r] is None else means[r])
+            report.cv_auc[head] = means[best[head]]
             for fold in range(s.folds):
-                held = train.where(F.col("fold") == fold)
-                test_n = int(fold_sizes.get(fold, 0))
-                auc = _auc(cv_model.subModels[fold][best], head, held) if test_n else None
-                report.fold_metrics.append((head, fold, n_train - test_n, test_n, auc))
-        report.models = StanceModels(vocab, feature_model(vocab), fitted["positive"], fitted["negative"])
-        return report
-    finally:
-        table.unpersist()
+                test_n = folds.get(fold, (0, {}))[0]
+                report.fold_metrics.append(
+                    (head, fold, n_train - test_n, test_n, fold_aucs[(head, best[head], fold)])
+                )
+        refits = {h: early_refits[h] if h in early_refits else pool.submit(fit, h, best[h], train) for h in HEADS}
+        models = {h: f.result() for h, f in refits.items()}
+    for head in HEADS:
+        evaluable = _evaluable(sides.get(False), head)
+        report.test_auc[head] = (
+            float(evaluator(head).evaluate(models[head].transform(test))) if evaluable else None
+        )
+    report.models = StanceModels(vocab, feature_model(vocab), models["positive"], models["negative"])
+    return report
 
 
 def head_weights(spark: SparkSession, models: StanceModels, head: str) -> DataFrame:

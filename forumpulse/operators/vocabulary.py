@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,19 +84,25 @@ def fit_vocabulary(
     max_terms: int = DEFAULT_MAX_TERMS,
 ) -> Vocabulary:
     """Fit the vocabulary over ``docs`` (one row per document, ``grams`` an array of terms)."""
-    candidates = document_frequency(docs, grams, min_df)
-    n = candidates.count()
-    if n == 0:
-        raise EmptyVocabulary(
-            f"no term occurs in at least {min_df} documents; the vocabulary would be empty"
-        )
-    if n > max_terms:
-        cutoff = _frequency_cutoff(candidates, max_terms)
-        above = candidates.where(F.col("doc_freq") > cutoff)
-        room = max_terms - above.count()
-        at_cutoff = candidates.where(F.col("doc_freq") == cutoff).orderBy("term").limit(room)
-        candidates = above.unionByName(at_cutoff)
-    ordered = candidates.orderBy(F.desc("doc_freq"), F.asc("term")).collect()
+    # The candidate table (terms at or above min_df) is reused by up to four
+    # actions below; keeping it avoids re-running the text job for each.
+    candidates = document_frequency(docs, grams, min_df).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = candidates.count()
+        if n == 0:
+            raise EmptyVocabulary(
+                f"no term occurs in at least {min_df} documents; the vocabulary would be empty"
+            )
+        chosen = candidates
+        if n > max_terms:
+            cutoff = _frequency_cutoff(candidates, max_terms)
+            above = candidates.where(F.col("doc_freq") > cutoff)
+            room = max_terms - above.count()
+            at_cutoff = candidates.where(F.col("doc_freq") == cutoff).orderBy("term").limit(room)
+            chosen = above.unionByName(at_cutoff)
+        ordered = chosen.orderBy(F.desc("doc_freq"), F.asc("term")).collect()
+    finally:
+        candidates.unpersist()
     return Vocabulary(tuple(r["term"] for r in ordered), tuple(r["doc_freq"] for r in ordered))
 
 

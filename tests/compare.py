@@ -1,4 +1,4 @@
-"""Run registered queries and compare them with their DuckDB statements."""
+"""Row-multiset comparison of Spark results with DuckDB statements."""
 
 from __future__ import annotations
 
