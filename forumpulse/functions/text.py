@@ -26,10 +26,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space: U+0009..U+000D, U+001C..U+001F, U+0085 and every Unicode separator.
-WHITESPACE_RUN = r"[\t-\r\x{1C}-\x{1F}\x{85}\p{Z}]+"
+_WS = r"\t-\r\x{1C}-\x{1F}\x{85}\p{Z}"
+WHITESPACE_RUN = rf"[{_WS}]+"
+# The same replacement, matching only what it changes: runs of two or more,
+# and single white-space characters other than the plain space.
+WHITESPACE_TO_FIX = rf"[{_WS}]{{2,}}|[{_WS}&&[^ ]]"
 # Markdown marks deleted outright: emphasis stars, heading hashes and brackets.
-MARKUP_CHARS = r"[*#\[\]]"
-MARKUP_UNDERLINE = r"__"
+MARKUP_CHARS = "*#[]"
+MARKUP_UNDERLINE = "__"
 # A parenthesised link target: "(" directly followed by a scheme, "www." or a
 # forum / user path, up to the first ")".
 LINK_TARGET = r"\((?:https?:|www\.|/r/|/u/)[^)]*\)"
@@ -47,6 +51,8 @@ _WORD_PARTS = r"(?s)^([.!?,;:\"']*)(.*?)([.!?,;:\"']*)$"
 # before a space (word end). Spaces are doubled before splitting so that one
 # space never serves two runs.
 _CLAUSE_BREAK = r" [\"']*[.!?,;:][.!?,;:\"']*|[\"']*[.!?,;:][.!?,;:\"']* "
+# Quote runs at a word's start or end (the text is space-padded, spaces doubled).
+_EDGE_QUOTES = r"( )[\"']+|[\"']+( )"
 
 
 
@@ -61,26 +67,49 @@ def _col(c: Column | str) -> Column:
 def normalize_text(body: Column | str) -> Column:
     """Lower-cased body with each white-space run replaced by one space; null gives ''."""
     lowered = F.lower(F.coalesce(_col(body), F.lit("")))
-    return F.regexp_replace(lowered, WHITESPACE_RUN, " ")
+    return F.regexp_replace(lowered, WHITESPACE_TO_FIX, " ")
+
+
+def strip_markup_marks(text: Column | str) -> Column:
+    """Delete ``* # [ ]`` (``translate``), then ``__`` (literal replace); no regex needed."""
+    t = F.translate(_col(text), MARKUP_CHARS, "")
+    return F.replace(t, F.lit(MARKUP_UNDERLINE), F.lit(""))
+
+
+def strip_link_targets(text: Column | str) -> Column:
+    """Delete parenthesised link targets; the regex only runs on text holding a parenthesis."""
+    t = _col(text)
+    return F.when(t.contains("("), F.regexp_replace(t, LINK_TARGET, "")).otherwise(t)
 
 
 def strip_markup(text: Column | str) -> Column:
-    """Delete ``* # [ ]``, then ``__``, then parenthesised link targets."""
-    t = F.regexp_replace(_col(text), MARKUP_CHARS, "")
-    t = F.regexp_replace(t, MARKUP_UNDERLINE, "")
-    return F.regexp_replace(t, LINK_TARGET, "")
+    """Delete ``* # [ ]``, then ``__``, then parenthesised link targets.
+
+    For whole tables prefer ``with_clean_text`` in the text jobs, which gives
+    each step its own projection so no step is evaluated twice.
+    """
+    return strip_link_targets(strip_markup_marks(text))
 
 
 def strip_urls(text: Column | str) -> Column:
-    """Delete bare URLs, keeping the character before and the space after each."""
-    return F.regexp_replace(_col(text), BARE_URL, "$1")
+    """Delete bare URLs, keeping the character before and the space after each.
+
+    The regex only runs on text that contains a scheme or ``www.`` at all.
+    """
+    t = _col(text)
+    maybe_url = t.contains("http") | t.contains("www.")
+    return F.when(maybe_url, F.regexp_replace(t, BARE_URL, "$1")).otherwise(t)
 
 
 def clean_text(body: Column | str) -> Column:
-    """The body after normalisation, markup removal and URL removal."""
+    """The body after normalisation, markup removal and URL removal (one expression)."""
     return strip_urls(strip_markup(normalize_text(body)))
 
 
+# The cleaning steps in order; each reads the previous step's output.
+CLEANING_STEPS = (normalize_text, strip_markup_marks, strip_link_targets, strip_urls)
+
+
 def _chars_without_quotes(run: Column) -> Column:
     kept = F.regexp_replace(run, "[\"']", "")
     return F.filter(F.split(kept, ""), lambda ch: ch != F.lit(""))
@@ -104,19 +133,18 @@ def tokens(clean: Column | str) -> Column:
 def clauses(clean: Column | str) -> Column:
     """Non-empty clauses of cleaned text, each an array of words.
 
-    Equal to grouping ``tokens`` at punctuation tokens, but done with one
-    regex split over the whole text rather than per word.
+    Equal to grouping ``tokens`` at punctuation tokens, but done with three
+    whole-text regex passes and one split per clause rather than per word:
+    every space is doubled and the text padded, so each word sits between
+    spaces; quote runs touching a space are word-edge quotes and are dropped
+    (this never changes whether an edge run holds clause punctuation); edge
+    runs holding punctuation then become the clause breaks.
     """
-    padded = F.concat(F.lit(" "), F.regexp_replace(_col(clean), " ", "  "), F.lit(" "))
-    pieces = F.split(padded, _CLAUSE_BREAK)
-    words = F.transform(
-        pieces,
-        lambda p: F.filter(
-            F.transform(F.split(p, " "), lambda w: F.btrim(w, F.lit(QUOTE_CHARS))),
-            lambda w: w != F.lit(""),
-        ),
-    )
-    return F.filter(words, lambda c: F.size(c) > 0)
+    padded = F.concat(F.lit(" "), F.replace(_col(clean), F.lit(" "), F.lit("  ")), F.lit(" "))
+    unquoted = F.regexp_replace(padded, _EDGE_QUOTES, "$1$2")
+    pieces = F.split(F.regexp_replace(unquoted, _CLAUSE_BREAK, "\t"), "\t")
+    words = F.transform(pieces, lambda p: F.split(F.trim(p), " +"))
+    return F.filter(words, lambda c: c[0] != F.lit(""))
 
 
 def clause_ngrams(clause: Column, n: int) -> Column:

@@ -12,6 +12,22 @@ from pyspark.sql import functions as F
 from forumpulse.functions import text as tx
 
 _CLAUSES = "__clauses"
+_CLEAN = "__clean"
+
+
+def with_clean_text(df: DataFrame, body: str = "body", out: str = _CLEAN, steps=None) -> DataFrame:
+    """Add ``out``: ``body`` after the cleaning steps, one projection per step.
+
+    The guarded steps read their input several times (test, then replace or
+    keep); a projection per step makes Spark compute each input once instead
+    of repeating the whole chain inside every branch.
+    """
+    steps = steps or tx.CLEANING_STEPS
+    current = body
+    for step in steps:
+        df = df.withColumn(out, step(current))
+        current = out
+    return df
 
 
 def normalize_text(comments: DataFrame) -> DataFrame:
@@ -21,7 +37,8 @@ def normalize_text(comments: DataFrame) -> DataFrame:
 
 def strip_markup(normalized: DataFrame) -> DataFrame:
     """(id, text) with Markdown marks and link targets removed."""
-    return normalized.select("id", tx.strip_markup("text").alias("text"))
+    steps = (tx.strip_markup_marks, tx.strip_link_targets)
+    return with_clean_text(normalized, "text", "text", steps).select("id", "text")
 
 
 def strip_urls(marked: DataFrame) -> DataFrame:
@@ -31,18 +48,18 @@ def strip_urls(marked: DataFrame) -> DataFrame:
 
 def clean_comments(comments: DataFrame) -> DataFrame:
     """(id, text): the body after all three cleaning steps."""
-    return comments.select("id", tx.clean_text("body").alias("text"))
+    return with_clean_text(comments).select("id", F.col(_CLEAN).alias("text"))
 
 
 def tokenize(comments: DataFrame) -> DataFrame:
     """(id, pos, token) for word and punctuation tokens of each body."""
-    return comments.select(
-        "id", F.posexplode(tx.tokens(tx.clean_text("body"))).alias("pos", "token")
+    return with_clean_text(comments).select(
+        "id", F.posexplode(tx.tokens(_CLEAN)).alias("pos", "token")
     )
 
 
 def with_clauses(df: DataFrame, body: str = "body", out: str = _CLAUSES) -> DataFrame:
-    return df.withColumn(out, tx.clauses(tx.clean_text(body)))
+    return with_clean_text(df, body).withColumn(out, tx.clauses(_CLEAN)).drop(_CLEAN)
 
 
 def split_clauses(comments: DataFrame) -> DataFrame:
