@@ -1,0 +1,77 @@
+"""Map-only scoring with the fixed stand-in heads, for streaming plans.
+
+A streaming plan cannot regroup a comment's terms by row after a join
+without keeping state per comment, so streams score each row where it is:
+the weights of the (capped, hence bounded) vocabulary are computed by Spark,
+broadcast once, and a vectorised pandas UDF looks up and sums the weights of
+each row's distinct terms for a whole Arrow batch at a time. Weights are
+multiples of 1/8192, so the sums are exact and equal the batch plan's.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+import pandas as pd
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from forumpulse.operators import heads as hd
+from forumpulse.operators.vocabulary import Vocabulary
+
+# Weight tables already built in this Python worker, by vocabulary token.
+_TABLES: dict[str, pd.DataFrame] = {}
+
+
+def _weights_table(token: str, broadcast) -> pd.DataFrame:
+    table = _TABLES.get(token)
+    if table is None:
+        terms, w_pos, w_neg = broadcast.value
+        table = pd.DataFrame({"w_pos": w_pos, "w_neg": w_neg}, index=pd.Index(terms, dtype=object))
+        _TABLES[token] = table
+    return table
+
+
+def fixed_head_sums(spark: SparkSession, vocabulary: Vocabulary):
+    """A function Column(array of terms) -> struct<z_pos, z_neg> for the fixed heads."""
+    weights = hd.fixed_head_weights(vocabulary.to_df(spark)).collect()
+    payload = (
+        [r["term"] for r in weights],
+        [float(r["w_pos"]) for r in weights],
+        [float(r["w_neg"]) for r in weights],
+    )
+    shared = spark.sparkContext.broadcast(payload)
+    token = uuid.uuid4().hex
+
+    @F.pandas_udf("z_pos double, z_neg double")
+    def sums(terms: pd.Series) -> pd.DataFrame:
+        table = _weights_table(token, shared)
+        flat = terms.explode()
+        found = table.reindex(flat.to_numpy())
+        found.index = flat.index
+        per_row = found.groupby(level=0).sum().reindex(terms.index, fill_value=0.0)
+        return pd.DataFrame({"z_pos": per_row["w_pos"].to_numpy(), "z_neg": per_row["w_neg"].to_numpy()})
+
+    def apply(grams: Column) -> Column:
+        return sums(F.array_distinct(grams))
+
+    return apply
+
+
+def with_fixed_scores(rows, spark: SparkSession, vocabulary: Vocabulary, grams: str = "grams"):
+    """Add pos_probability / neg_probability to rows carrying a ``grams`` column.
+
+    The rows are observed first (``scored_rows`` per micro-batch in the
+    query's progress). The observation also keeps ``grams`` a plain input
+    column of the UDF: Spark would otherwise inline the nested n-gram lambdas
+    into the UDF's argument, which its Python-UDF extraction cannot handle.
+    """
+    sums = fixed_head_sums(spark, vocabulary)
+    z = "__z"
+    observed = rows.observe("scored_rows", F.count(F.lit(1)).alias("rows"))
+    return (
+        observed.withColumn(z, sums(F.col(grams)))
+        .withColumn("pos_probability", hd.sigmoid(F.lit(hd.FIXED_INTERCEPT) + F.col(f"{z}.z_pos")))
+        .withColumn("neg_probability", hd.sigmoid(F.lit(hd.FIXED_INTERCEPT) + F.col(f"{z}.z_neg")))
+        .drop(z, grams)
+    )

@@ -134,24 +134,31 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root, scratch):
         (single,) = glob.glob(os.path.join(written, "part-*.parquet"))
         shutil.copyfile(single, os.path.join(incoming, f"comments-{k}.parquet"))
 
-    run = sj.StreamRun(spark, os.path.join(scratch, "run"))
     for k in range(2):
         arrive(k)
-    sj.run_scoring(spark, data_dir, run, stream_folder=incoming, files_per_batch=1)
-    first = sj.read_flags(spark, run.flags).count()
+    scored_run = sj.StreamRun(os.path.join(scratch, "scored"))
+    daily_run = sj.StreamRun(os.path.join(scratch, "daily"))
+
+    def run_both():
+        sj.run_to_table(sj.flagged_stream(spark, data_dir, incoming, files_per_batch=1), scored_run)
+        return sj.daily_totals(spark, data_dir, daily_run, incoming, files_per_batch=1)
+
+    run_both()
+    first = spark.read.parquet(scored_run.flags).count()
     for k in range(2, 4):
         arrive(k)
-    # Restart from the same checkpoint: only the new files are scored.
-    sj.run_scoring(spark, data_dir, run, stream_folder=incoming, files_per_batch=1)
-    streamed = sj.read_flags(spark, run.flags)
-    batch = sc.fixed_head_flags(ForumTables(spark, data_dir).comments,
-                                ForumTables(spark, data_dir).submissions,
-                                ForumTables(spark, data_dir).labels)
+    # Restart both streams from their checkpoints: only the new files are read.
+    daily = {r.Date: (r.rows, r.positive, r.negative) for r in run_both().collect()}
+    streamed = spark.read.parquet(scored_run.flags).select(*sc.FLAG_COLUMNS)
+    t = ForumTables(spark, data_dir)
+    batch = sc.fixed_head_flags(t.comments, t.submissions, t.labels)
     assert 0 < first < streamed.count()
-    key = sorted(map(tuple, streamed.collect()))
-    assert key == sorted(map(tuple, batch.collect()))
-    # Running daily totals over the appended rows equal the batch report.
-    daily = {r.Date: (r.rows, r.positive, r.negative) for r in sj.daily_totals_table(spark, run).collect()}
-    expected = {r.Date: r for r in batch.groupBy(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")).alias("Date"))
-                .agg(F.count(F.lit(1)).alias("rows"), F.sum("p_test").alias("p"), F.sum("n_test").alias("n")).collect()}
-    assert {d: (e.rows, e.p, e.n) for d, e in expected.items()} == daily
+    assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
+    by_day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")).alias("Date")
+    expected = {
+        r.Date: (r.rows, r.p, r.n)
+        for r in batch.groupBy(by_day).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("p_test").alias("p"), F.sum("n_test").alias("n")
+        ).collect()
+    }
+    assert daily == expected
