@@ -131,6 +131,19 @@ def training_table(labelled: DataFrame, settings: TrainingSettings) -> DataFrame
     )
 
 
+def materialize(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Cut the lineage of a table that many fits will read.
+
+    With a checkpoint folder configured (a shared folder on a cluster) the
+    table is written there by ``checkpoint()``, so a lost executor costs a
+    re-read, not a re-run of the text job; otherwise it is persisted in memory
+    and on local disk. Returns the table and whether it must be unpersisted.
+    """
+    if table.sparkSession.sparkContext.getCheckpointDir():
+        return table.checkpoint(eager=True), False
+    return table.persist(StorageLevel.MEMORY_AND_DISK), True
+
+
 def _class_counts(rows: DataFrame, by: str) -> dict:
     """{group: (rows, positives per head)} in one aggregation."""
     out = {}
@@ -184,11 +197,12 @@ def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | N
         table = feature_model(vocab).transform(training_table(labelled, s)).select(
             "Input_id", "features", "positive", "negative", "in_train", "fold"
         )
-        table = table.persist(StorageLevel.MEMORY_AND_DISK)
+        table, cached = materialize(table)
         try:
             return _cross_validate(table, vocab, s)
         finally:
-            table.unpersist()
+            if cached:
+                table.unpersist()
     finally:
         labelled.unpersist()
 
