@@ -25,9 +25,11 @@ DEFAULT_SEED = 42
 HASH_BUCKETS = 10000
 
 
-def project_comments(comments: DataFrame) -> DataFrame:
-    """(body, cid, timestamp, author_flair_text, link_id without prefix, c_score)."""
+def project_comments(comments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(body, cid, timestamp, author_flair_text, link_id without prefix, c_score),
+    plus the comment columns named in ``keep``."""
     extra = [ROW_KEY] if ROW_KEY in comments.columns else []
+    extra += list(keep)
     return comments.select(
         "body",
         F.col("id").alias("cid"),

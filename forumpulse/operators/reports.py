@@ -56,6 +56,13 @@ def sentiment_by_submission_score(flags: DataFrame) -> DataFrame:
     return shares_by(flags, "s_score").select("s_score", "posprob", "negprob")
 
 
+def sentiment_by_community(flags: DataFrame) -> DataFrame:
+    """(community, comments, posprob, negprob) per forum community."""
+    return shares_by(flags, "community").select(
+        "community", F.col("rows").alias("comments"), "posprob", "negprob"
+    )
+
+
 def sentiment_by_state_and_day(flags: DataFrame, names=STATE_NAMES) -> DataFrame:
     return shares_by(
         state_rows(flags, names), "author_flair_text", epoch_to_date("timestamp").alias("Date")

@@ -335,3 +335,14 @@ lab_scored AS (
 {_auc_for('positive', 'z_pos', 'is_pos')}
 UNION ALL
 {_auc_for('negative', 'z_neg', 'is_neg')}"""
+
+SENTIMENT_BY_COMMUNITY = FLAGGED_CTES.replace(
+    "s.link_id, s.timestamp, s.author_flair_text, s.c_score, b.score AS s_score,",
+    "s.link_id, s.timestamp, s.author_flair_text, s.c_score, b.score AS s_score, s.community,",
+).replace(
+    "s.c_score,\n         coalesce(m.hits, 0) AS hits,",
+    "s.c_score, s.community,\n         coalesce(m.hits, 0) AS hits,",
+).replace(
+    "substr(link_id, 4) AS link_id, score AS c_score, body",
+    "substr(link_id, 4) AS link_id, score AS c_score, body, community",
+) + f"SELECT community, count(*) AS comments, {_SHARES} FROM flags GROUP BY community"

@@ -285,6 +285,13 @@ def sentiment_by_submission_score(spark: SparkSession, data_dir: str) -> DataFra
     return rp.sentiment_by_submission_score(_flags(spark, data_dir))
 
 
+def sentiment_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative shares (and scored comments) per forum community."""
+    t = ForumTables(spark, data_dir)
+    flags = sc.fixed_head_flags(t.comments_all_columns, t.submissions, t.labels, keep=("community",))
+    return rp.sentiment_by_community(flags)
+
+
 def sentiment_by_state_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.sentiment_by_state_and_day(_flags(spark, data_dir))
 

@@ -67,18 +67,20 @@ def fit_stance_vocabulary(
     return fit_vocabulary(docs, "grams", s.min_df, s.max_terms)
 
 
-def scoreable_rows(comments: DataFrame, comment_filter: Column | None = None) -> DataFrame:
-    """Projected, filtered comment rows with a row key and their grams."""
-    rows = pp.scoreable(pp.project_comments(comments))
+def scoreable_rows(
+    comments: DataFrame, comment_filter: Column | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Projected, filtered comment rows with a row key and their grams (plus ``keep`` columns)."""
+    rows = pp.scoreable(pp.project_comments(comments, keep))
     if comment_filter is not None:
         rows = rows.where(comment_filter)
     return add_grams(spread(with_row_key(rows)))
 
 
-def score_fixed(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def score_fixed(rows: DataFrame, vocabulary: Vocabulary, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scores of the fixed stand-in heads for ``scoreable_rows`` output."""
     weights = hd.fixed_head_weights(vocabulary.to_df(rows.sparkSession))
-    return hd.score_with_weight_table(rows, weights, SCORED_CARRY)
+    return hd.score_with_weight_table(rows, weights, SCORED_CARRY + list(keep))
 
 
 def score_fixed_with_hits(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -112,9 +114,10 @@ def attach_threads(
     return pp.join_submissions(scored, pp.project_submissions(submissions), hot)
 
 
-def flag(joined: DataFrame, settings: ScoringSettings | None = None) -> DataFrame:
+def flag(joined: DataFrame, settings: ScoringSettings | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     s = settings or ScoringSettings()
-    return hd.threshold_flags(joined, s.positive_threshold, s.negative_threshold).select(*FLAG_COLUMNS)
+    flagged = hd.threshold_flags(joined, s.positive_threshold, s.negative_threshold)
+    return flagged.select(*FLAG_COLUMNS, *keep)
 
 
 def fixed_head_flags(
@@ -124,12 +127,16 @@ def fixed_head_flags(
     settings: ScoringSettings | None = None,
     vocabulary: Vocabulary | None = None,
     comment_filter: Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """threshold_flags rows scored with the fixed stand-in heads over the fitted vocabulary."""
+    """threshold_flags rows scored with the fixed stand-in heads over the fitted vocabulary.
+
+    ``keep`` names further comment columns to carry through (for other report keys).
+    """
     s = settings or ScoringSettings()
     vocab = vocabulary or fit_stance_vocabulary(comments, labels, s)
-    scored = score_fixed(scoreable_rows(comments, comment_filter), vocab)
-    return flag(attach_threads(scored, comments, submissions, s.target_tasks), s)
+    scored = score_fixed(scoreable_rows(comments, comment_filter, keep), vocab, keep)
+    return flag(attach_threads(scored, comments, submissions, s.target_tasks), s, keep)
 
 
 def fixed_head_scores(
