@@ -54,11 +54,6 @@ def epoch_to_date(seconds: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def epoch_to_utc_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds as a TIMESTAMP (an instant; rendering follows the session zone)."""
-    return F.timestamp_seconds(_col(seconds))
-
-
 def is_state(flair: Column | str, names=STATE_NAMES) -> Column:
     """1 when the flair equals one of ``names`` exactly, else 0 (null gives 0)."""
     return F.when(_col(flair).isin(list(names)), F.lit(1)).otherwise(F.lit(0))

@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 # White space: U+0009..U+000D, U+001C..U+001F, U+0085 and every Unicode separator.
 _WS = r"\t-\r\x{1C}-\x{1F}\x{85}\p{Z}"
-WHITESPACE_RUN = rf"[{_WS}]+"
-# The same replacement, matching only what it changes: runs of two or more,
-# and single white-space characters other than the plain space.
+# Every white-space run becomes one space; the pattern matches only what that
+# changes: runs of two or more, and single white-space characters other than
+# the plain space.
 WHITESPACE_TO_FIX = rf"[{_WS}]{{2,}}|[{_WS}&&[^ ]]"
 # Markdown marks deleted outright: emphasis stars, heading hashes and brackets.
 MARKUP_CHARS = "*#[]"
@@ -41,10 +41,6 @@ LINK_TARGET = r"\((?:https?:|www\.|/r/|/u/)[^)]*\)"
 # that is neither a letter nor a digit, running up to the next space.
 BARE_URL = r"(^|[^\p{L}\p{N}])(?:https?:|www\.)[^ ]*"
 
-# Characters detached from word edges; the first six end a clause, quotes are dropped.
-EDGE_CHARS = ".!?,;:\"'"
-CLAUSE_PUNCT = ".!?,;:"
-QUOTE_CHARS = "\"'"
 # Leading edge run, core, trailing edge run of one word.
 _WORD_PARTS = r"(?s)^([.!?,;:\"']*)(.*?)([.!?,;:\"']*)$"
 # An edge run holding clause punctuation, either after a space (word start) or
@@ -55,7 +51,6 @@ _CLAUSE_BREAK = r" [\"']*[.!?,;:][.!?,;:\"']*|[\"']*[.!?,;:][.!?,;:\"']* "
 _EDGE_QUOTES = r"( )[\"']+|[\"']+( )"
 
 
-
 def _empty_strings() -> Column:
     return F.array().cast("array<string>")
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.scalars import (
     STATE_NAMES,
-    epoch_to_date,
     is_state,
     salted_hash32,
     strip_link_prefix,
@@ -66,10 +65,6 @@ def flag_state(df: DataFrame, names=STATE_NAMES) -> DataFrame:
     return df.withColumn("state", is_state("author_flair_text", names))
 
 
-def with_date(df: DataFrame, seconds: str = "timestamp", out: str = "Date") -> DataFrame:
-    return df.withColumn(out, epoch_to_date(seconds))
-
-
 def binarize_labels(
     labels: DataFrame,
     label_col: str = "labeldjt",

@@ -130,15 +130,6 @@ def hourly_shares(flags: DataFrame) -> DataFrame:
     )
 
 
-def window_shares(flags: DataFrame, minutes: int = 10) -> DataFrame:
-    """(window_start, comments, posprob, negprob) per window of posting time aligned to UTC midnight."""
-    width = minutes * 60
-    start = F.timestamp_seconds(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(width)))
-    return shares_by(flags.where(F.col("timestamp").isNotNull()), start.alias("window_start")).select(
-        "window_start", F.col("rows").alias("comments"), "posprob", "negprob"
-    )
-
-
 def threshold_sweep(flags: DataFrame, steps: int = 20) -> DataFrame:
     """(head, threshold, flagged, share) for thresholds k/steps, k = 1..steps-1, in one pass."""
     heads = (("positive", "pos_probability"), ("negative", "neg_probability"))

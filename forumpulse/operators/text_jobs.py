@@ -46,11 +46,6 @@ def strip_urls(marked: DataFrame) -> DataFrame:
     return marked.select("id", tx.strip_urls("text").alias("text"))
 
 
-def clean_comments(comments: DataFrame) -> DataFrame:
-    """(id, text): the body after all three cleaning steps."""
-    return with_clean_text(comments).select("id", F.col(_CLEAN).alias("text"))
-
-
 def tokenize(comments: DataFrame) -> DataFrame:
     """(id, pos, token) for word and punctuation tokens of each body."""
     return with_clean_text(comments).select(

@@ -215,8 +215,6 @@ SELECT 'negative', t.threshold, count(*) FILTER (WHERE f.neg_probability > t.thr
        CAST(count(*) FILTER (WHERE f.neg_probability > t.threshold) AS DOUBLE) / count(*)
 FROM t, flags f GROUP BY t.threshold"""
 
-PREVIEW_SCORED = FLAGGED_CTES + 'SELECT * FROM flags ORDER BY cid LIMIT 20'
-
 # Queries over the raw tables and the text steps alone.
 SCAN_COMMENTS = "SELECT id, body, created_utc, author_flair_text, link_id, score FROM comments"
 SCAN_SUBMISSIONS = "SELECT id, title, score FROM submissions"

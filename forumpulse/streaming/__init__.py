@@ -1,0 +1 @@
+"""Structured Streaming jobs: streamed scoring and running reports."""
