@@ -131,6 +131,13 @@ def training_table(labelled: DataFrame, settings: TrainingSettings) -> DataFrame
     )
 
 
+def persist_once(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Persist ``df`` unless the caller already did; returns it and whether to release it."""
+    if df.is_cached:
+        return df, False
+    return df.persist(StorageLevel.MEMORY_AND_DISK), True
+
+
 def materialize(table: DataFrame) -> tuple[DataFrame, bool]:
     """Cut the lineage of a table that many fits will read.
 
@@ -169,7 +176,7 @@ def fit_heads(features: DataFrame, vocabulary: Vocabulary, settings: TrainingSet
 def train_without_validation(labelled: DataFrame, settings: TrainingSettings | None = None) -> StanceModels:
     """Vocabulary and both heads fitted on every labelled row."""
     s = settings or TrainingSettings()
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled, release = persist_once(labelled)
     try:
         vocab = fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
         table = feature_model(vocab).transform(training_table(labelled, s))
@@ -179,7 +186,8 @@ def train_without_validation(labelled: DataFrame, settings: TrainingSettings | N
         finally:
             table.unpersist()
     finally:
-        labelled.unpersist()
+        if release:
+            labelled.unpersist()
 
 
 def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | None = None) -> TrainingReport:
@@ -191,7 +199,7 @@ def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | N
     refits need no selection and run alongside the folds.
     """
     s = settings or TrainingSettings()
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled, release = persist_once(labelled)
     try:
         vocab = fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
         table = feature_model(vocab).transform(training_table(labelled, s)).select(
@@ -204,7 +212,8 @@ def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | N
             if cached:
                 table.unpersist()
     finally:
-        labelled.unpersist()
+        if release:
+            labelled.unpersist()
 
 
 def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) -> TrainingReport:
