@@ -65,6 +65,20 @@ def flag_state(df: DataFrame, names=STATE_NAMES) -> DataFrame:
     return df.withColumn("state", is_state("author_flair_text", names))
 
 
+def latest_crawl(comments: DataFrame, crawl_time: str = "retrieved_utc") -> DataFrame:
+    """Keep one row per comment id: the newest crawl, ties broken by the other columns.
+
+    A ``max`` over a struct led by the crawl time is algebraic, so map-side
+    partial aggregation collapses even an id whose copies are a large share of
+    all rows before the shuffle.
+    """
+    others = [c for c in comments.columns if c not in ("id", crawl_time)]
+    newest = F.max(F.struct(F.col(crawl_time), *[F.col(c) for c in others])).alias("newest")
+    return comments.groupBy("id").agg(newest).select(
+        "id", *[F.col(f"newest.{c}").alias(c) for c in [crawl_time, *others]]
+    ).select(*comments.columns)
+
+
 def binarize_labels(
     labels: DataFrame,
     label_col: str = "labeldjt",

@@ -292,6 +292,20 @@ def sentiment_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.sentiment_by_community(flags)
 
 
+def latest_crawl_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily shares counting each comment once, in its newest crawl.
+
+    The vocabulary comes from every labelled row, as for the other reports;
+    only the scored rows are reduced to the newest crawl of each comment id.
+    """
+    t = ForumTables(spark, data_dir)
+    vocab = sc.fit_stance_vocabulary(t.comments, t.labels)
+    newest = pp.latest_crawl(t.comments_all_columns).select(*t.comments.columns)
+    flags = sc.fixed_head_flags(newest, t.submissions, t.labels, vocabulary=vocab)
+    daily = rp.shares_by(flags, epoch_to_date_expr("timestamp").alias("Date"))
+    return daily.select("Date", F.col("rows").alias("comments"), "posprob", "negprob")
+
+
 def sentiment_by_state_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.sentiment_by_state_and_day(_flags(spark, data_dir))
 

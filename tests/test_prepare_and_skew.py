@@ -119,3 +119,15 @@ def test_project_comments_columns(spark):
     out = pp.project_comments(df)
     assert out.columns == ["body", "cid", "timestamp", "author_flair_text", "link_id", "c_score"]
     assert out.first().link_id == "x"
+
+
+def test_latest_crawl_keeps_the_newest_copy(spark):
+    # A third of the rows are copies of one comment; one later re-crawl edits it.
+    rows = [("hot", "first", 10)] * 40 + [("hot", "edited", 20)] + [(f"c{i}", f"b{i}", 5) for i in range(80)]
+    rows += [("tie", "a", 7), ("tie", "b", 7), ("nullbody", None, 3), ("nullbody", "x", 3)]
+    df = spark.createDataFrame(rows, "id string, body string, retrieved_utc bigint")
+    got = {r.id: (r.body, r.retrieved_utc) for r in pp.latest_crawl(df).collect()}
+    assert got["hot"] == ("edited", 20)
+    assert got["tie"] == ("b", 7)
+    assert got["nullbody"] == ("x", 3)
+    assert len(got) == 83
