@@ -205,15 +205,26 @@ SELECT {_date('timestamp')} AS Date, count(*) AS rows, CAST(sum(CAST(hits = 0 AS
        CAST(sum(CAST(hits = 0 AS INTEGER)) AS DOUBLE) / count(*) AS share
 FROM scored s JOIN submissions b ON s.link_id = b.id GROUP BY 1"""
 
-THRESHOLD_SWEEP = FLAGGED_CTES + """
-, t AS (SELECT k / 20.0 AS threshold FROM range(1, 20) r(k))
-SELECT 'positive' AS head, t.threshold, count(*) FILTER (WHERE f.pos_probability > t.threshold) AS flagged,
-       CAST(count(*) FILTER (WHERE f.pos_probability > t.threshold) AS DOUBLE) / count(*) AS share
-FROM t, flags f GROUP BY t.threshold
-UNION ALL
-SELECT 'negative', t.threshold, count(*) FILTER (WHERE f.neg_probability > t.threshold),
-       CAST(count(*) FILTER (WHERE f.neg_probability > t.threshold) AS DOUBLE) / count(*)
-FROM t, flags f GROUP BY t.threshold"""
+def _sweep() -> str:
+    # One pass: a conditional count per head and threshold k/20, then one row per pair.
+    thresholds = [k / 20 for k in range(1, 20)]
+    heads = (("positive", "pos_probability"), ("negative", "neg_probability"))
+    counts = ", ".join(
+        f"count(*) FILTER (WHERE {col} > {t!r}) AS c_{head}_{k}"
+        for head, col in heads for k, t in enumerate(thresholds, start=1)
+    )
+    pairs = ", ".join(
+        f"{{'head': '{head}', 'threshold': {t!r}, 'flagged': c_{head}_{k}}}"
+        for head, _ in heads for k, t in enumerate(thresholds, start=1)
+    )
+    return (
+        f", wide AS (SELECT count(*) AS n, {counts} FROM flags)\n"
+        f"SELECT p.head, CAST(p.threshold AS DOUBLE) AS threshold, CAST(p.flagged AS BIGINT) AS flagged,"
+        f" CAST(p.flagged AS DOUBLE) / n AS share FROM (SELECT n, unnest([{pairs}]) AS p FROM wide)"
+    )
+
+
+THRESHOLD_SWEEP = FLAGGED_CTES + _sweep()
 
 # Queries over the raw tables and the text steps alone.
 SCAN_COMMENTS = "SELECT id, body, created_utc, author_flair_text, link_id, score FROM comments"
