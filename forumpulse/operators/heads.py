@@ -33,6 +33,7 @@ NEGATIVE_THRESHOLD = 0.25
 
 
 def sigmoid(z: Column) -> Column:
+    """1 / (1 + e^-z)."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 

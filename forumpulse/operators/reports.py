@@ -18,6 +18,7 @@ REPORT_KEYS = ("thread", "day", "state", "comment_score", "submission_score")
 
 
 def _shares(grouped) -> DataFrame:
+    """Row count and both flag shares of each group."""
     return grouped.agg(
         F.count(F.lit(1)).alias("rows"),
         share("p_test").alias("posprob"),
@@ -31,28 +32,34 @@ def shares_by(flags: DataFrame, *keys) -> DataFrame:
 
 
 def sentiment_by_thread(flags: DataFrame) -> DataFrame:
+    """(link_id, posprob, negprob)."""
     return shares_by(flags, "link_id").select("link_id", "posprob", "negprob")
 
 
 def sentiment_by_day(flags: DataFrame) -> DataFrame:
+    """(Date, posprob, negprob) per UTC day; null times form one group."""
     return shares_by(flags, epoch_to_date("timestamp").alias("Date")).select("Date", "posprob", "negprob")
 
 
 def state_rows(flags: DataFrame, names=STATE_NAMES) -> DataFrame:
+    """Flagged rows whose flair is exactly one of the state names."""
     return flags.where(is_state("author_flair_text", names) == 1)
 
 
 def sentiment_by_state(flags: DataFrame, names=STATE_NAMES) -> DataFrame:
+    """(author_flair_text, posprob, negprob) for state flairs only."""
     return shares_by(state_rows(flags, names), "author_flair_text").select(
         "author_flair_text", "posprob", "negprob"
     )
 
 
 def sentiment_by_comment_score(flags: DataFrame) -> DataFrame:
+    """(c_score, posprob, negprob)."""
     return shares_by(flags, "c_score").select("c_score", "posprob", "negprob")
 
 
 def sentiment_by_submission_score(flags: DataFrame) -> DataFrame:
+    """(s_score, posprob, negprob); each comment counts once per submission row."""
     return shares_by(flags, "s_score").select("s_score", "posprob", "negprob")
 
 
@@ -64,6 +71,7 @@ def sentiment_by_community(flags: DataFrame) -> DataFrame:
 
 
 def sentiment_by_state_and_day(flags: DataFrame, names=STATE_NAMES) -> DataFrame:
+    """(author_flair_text, Date, comments, posprob, negprob) for state flairs."""
     return shares_by(
         state_rows(flags, names), "author_flair_text", epoch_to_date("timestamp").alias("Date")
     ).select("author_flair_text", "Date", F.col("rows").alias("comments"), "posprob", "negprob")

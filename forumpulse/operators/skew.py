@@ -56,6 +56,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def default_target_tasks(df: DataFrame) -> int:
+    """The session's shuffle partition count."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 

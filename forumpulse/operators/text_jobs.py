@@ -54,6 +54,7 @@ def tokenize(comments: DataFrame) -> DataFrame:
 
 
 def with_clauses(df: DataFrame, body: str = "body", out: str = _CLAUSES) -> DataFrame:
+    """Add the clauses of ``body`` (after cleaning) as ``out``."""
     return with_clean_text(df, body).withColumn(out, tx.clauses(_CLEAN)).drop(_CLEAN)
 
 

@@ -89,12 +89,14 @@ class TrainingReport:
 
 
 def feature_model(vocabulary: Vocabulary) -> CountVectorizerModel:
+    """Binary term-presence vectors over the vocabulary, in vocabulary order."""
     return CountVectorizerModel.from_vocabulary(
         list(vocabulary.terms), inputCol="grams", outputCol="features", binary=True
     )
 
 
 def estimator(head: str, settings: TrainingSettings, reg_param: float | None = None) -> LogisticRegression:
+    """The logistic regression of one head, with its own output column names."""
     prefix = "pos" if head == "positive" else "neg"
     return LogisticRegression(
         featuresCol="features",
@@ -111,6 +113,7 @@ def estimator(head: str, settings: TrainingSettings, reg_param: float | None = N
 
 
 def evaluator(head: str) -> BinaryClassificationEvaluator:
+    """Exact area under the ROC curve of one head."""
     prefix = "pos" if head == "positive" else "neg"
     # numBins=0: the exact ROC curve over all distinct scores, no down-sampling.
     return BinaryClassificationEvaluator(
@@ -162,6 +165,7 @@ def _class_counts(rows: DataFrame, by: str) -> dict:
 
 
 def _evaluable(counts, head: str) -> bool:
+    """True when a group holds both classes of the head's target."""
     return counts is not None and 0 < counts[1][head] < counts[0]
 
 
@@ -217,6 +221,7 @@ def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | N
 
 
 def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) -> TrainingReport:
+    """Fold fits and refits over a materialised training table."""
     train = table.where("in_train")
     test = table.where("NOT in_train")
     sides = _class_counts(table, "in_train")

@@ -81,36 +81,44 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- row preparation
 
 def project_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment columns renamed for scoring (cid, timestamp, c_score) with the thread prefix removed."""
     return pp.project_comments(ForumTables(spark, data_dir).comments)
 
 
 def project_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submission columns for the thread join (id, title, s_score)."""
     return pp.project_submissions(ForumTables(spark, data_dir).submissions)
 
 
 def binarize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 0/1 target per head from labeldjt: positive for 1, negative for -1."""
     return pp.binarize_labels(ForumTables(spark, data_dir).labels)
 
 
 def filter_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments whose stored body does not open with a quotation mark-up (&gt)."""
     return pp.filter_quotes(ForumTables(spark, data_dir).comments_all_columns)
 
 
 def filter_sarcasm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments whose stored body does not contain the sarcasm mark /s."""
     return pp.filter_sarcasm(ForumTables(spark, data_dir).comments_all_columns)
 
 
 def flag_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment's flair with state = 1 when it is exactly a US state name."""
     c = ForumTables(spark, data_dir).comments
     return pp.flag_state(c.select("id", "author_flair_text"))
 
 
 def strip_link_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment's thread id without its three-character type prefix."""
     c = ForumTables(spark, data_dir).comments
     return c.select("id", strip_prefix_expr("link_id").alias("link_id"))
 
 
 def epoch_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment's UTC posting date."""
     c = ForumTables(spark, data_dir).comments
     return c.select("id", epoch_to_date_expr("created_utc").alias("Date"))
 
@@ -121,11 +129,13 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows: every pair of a comment row and a label row with the same id."""
     t = ForumTables(spark, data_dir)
     return sc.labelled_comments(t.comments, t.labels).drop(ROW_KEY, pp.LABEL_KEY)
 
 
 def join_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a projected comment and a submission row of its thread (hot threads salted)."""
     t = ForumTables(spark, data_dir)
     left = with_row_key(pp.project_comments(t.comments))
     joined = pp.join_submissions(left, pp.project_submissions(t.submissions), pp.hot_threads(t.comments))
@@ -133,58 +143,71 @@ def join_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows with a repeatable 80/20 side decided by comment id."""
     t = ForumTables(spark, data_dir)
     rows = sc.labelled_comments(t.comments, t.labels)
     return pp.split_train_test(rows).select("Input_id", "body", "labeldjt", "in_train")
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per value of each stance target, to judge class balance."""
     return rp.label_balance(ForumTables(spark, data_dir).labels)
 
 
 # ---------------------------------------------------------------- text jobs
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased bodies with unified white space."""
     return tj.normalize_text(ForumTables(spark, data_dir).comments)
 
 
 def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised bodies without Markdown marks and link targets."""
     return tj.strip_markup(tj.normalize_text(ForumTables(spark, data_dir).comments))
 
 
 def strip_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned bodies without bare web addresses."""
     return tj.strip_urls(tj.strip_markup(tj.normalize_text(ForumTables(spark, data_dir).comments)))
 
 
 def _text_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment ids and bodies, spread over the cores when stored as one small file."""
     return spread(ForumTables(spark, data_dir).comments.select("id", "body"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and punctuation tokens of every body, with positions."""
     return tj.tokenize(_text_input(spark, data_dir))
 
 
 def split_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The punctuation-bounded clauses of every body, numbered."""
     return tj.split_clauses(_text_input(spark, data_dir))
 
 
 def unigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every body, with its position."""
     return tj.ngram_rows(_text_input(spark, data_dir), 1)
 
 
 def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every adjacent word pair inside a clause, with its position."""
     return tj.ngram_rows(_text_input(spark, data_dir), 2)
 
 
 def trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of three adjacent words inside a clause, with its position."""
     return tj.ngram_rows(_text_input(spark, data_dir), 3)
 
 
 def comment_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each comment's unigrams, bigrams and trigrams: the model's input text."""
     return tj.comment_ngrams(_text_input(spark, data_dir))
 
 
 def labelled_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training corpus: grams and label of every labelled comment with a body."""
     t = ForumTables(spark, data_dir)
     return sc.labelled_grams(t.comments, t.labels).select("Input_id", "labeldjt", "grams")
 
@@ -204,6 +227,7 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- vocabulary and fixed heads
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms in at least 10 labelled comments, by document frequency then term, indexed."""
     t = ForumTables(spark, data_dir)
     return sc.fit_stance_vocabulary(t.comments, t.labels).to_df(spark)
 
@@ -217,11 +241,13 @@ def vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both fixed stand-in heads' probabilities for every scoreable, joinable comment."""
     t = ForumTables(spark, data_dir)
     return sc.fixed_head_scores(t.comments, t.submissions, t.labels)
 
 
 def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored comments with their thread's score and the positive / negative flags."""
     t = ForumTables(spark, data_dir)
     return sc.fixed_head_flags(t.comments, t.submissions, t.labels)
 
@@ -262,26 +288,32 @@ def evaluate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports (fixed heads)
 
 def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged rows with the fixed stand-in heads."""
     return threshold_flags(spark, data_dir)
 
 
 def sentiment_by_thread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative shares per thread."""
     return rp.sentiment_by_thread(_flags(spark, data_dir))
 
 
 def sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative shares per UTC day of posting."""
     return rp.sentiment_by_day(_flags(spark, data_dir))
 
 
 def sentiment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative shares per US state named in the author flair."""
     return rp.sentiment_by_state(_flags(spark, data_dir))
 
 
 def sentiment_by_comment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative shares per comment vote score."""
     return rp.sentiment_by_comment_score(_flags(spark, data_dir))
 
 
 def sentiment_by_submission_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative shares per score of the thread's submission."""
     return rp.sentiment_by_submission_score(_flags(spark, data_dir))
 
 
@@ -307,30 +339,37 @@ def latest_crawl_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sentiment_by_state_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily positive and negative shares per US state flair."""
     return rp.sentiment_by_state_and_day(_flags(spark, data_dir))
 
 
 def sentiment_reports_fixed_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five share reports in one table, from one aggregation."""
     return rp.all_reports(_flags(spark, data_dir))
 
 
 def top_negative_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 threads with the highest negative share among threads with 50+ scored comments."""
     return rp.top_negative_threads(_flags(spark, data_dir))
 
 
 def preview_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 flagged rows with the smallest comment ids, for a quick look."""
     return rp.preview(_flags(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of comments each head flags at thresholds 0.05 to 0.95."""
     return rp.threshold_sweep(_flags(spark, data_dir))
 
 
 def probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of each head's probability."""
     return rp.probability_quantiles(_flags(spark, data_dir))
 
 
 def megathread_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly shares in the thread with the most comments."""
     t = ForumTables(spark, data_dir)
     thread = sc.busiest_thread(t.comments)
     flags = sc.fixed_head_flags(
@@ -340,6 +379,7 @@ def megathread_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, scored comments with no vocabulary term at all."""
     t = ForumTables(spark, data_dir)
     vocab = sc.fit_stance_vocabulary(t.comments, t.labels)
     scored = sc.score_fixed_with_hits(sc.scoreable_rows(t.comments), vocab)
@@ -362,6 +402,7 @@ def sampled_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trained heads
 
 def _training_rows(t: ForumTables) -> DataFrame:
+    """Labelled comment rows with a body and their grams."""
     return sc.labelled_grams(t.comments, t.labels)
 
 
@@ -400,16 +441,19 @@ def _train_split_heads(t: ForumTables) -> tr.StanceModels:
 
 
 def train_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive-head weight per vocabulary term (and the intercept), fitted on the training share."""
     models = _train_split_heads(ForumTables(spark, data_dir))
     return tr.head_weights(spark, models, "positive")
 
 
 def train_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative-head weight per vocabulary term (and the intercept), fitted on the training share."""
     models = _train_split_heads(ForumTables(spark, data_dir))
     return tr.head_weights(spark, models, "negative")
 
 
 def _stable_models(spark: SparkSession, data_dir: str) -> tuple[tr.StanceModels, str]:
+    """The model set of this input folder: loaded when complete, else trained and saved."""
     t = ForumTables(spark, data_dir)
     return ms.load_or_train(
         spark, model_set_path(spark, data_dir),
@@ -428,6 +472,7 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reuse the folder's complete model set or train and save one; reports which happened."""
     models, source = _stable_models(spark, data_dir)
     return spark.createDataFrame([(source, len(models.vocabulary))], "source STRING, vocabulary_size BIGINT")
 
@@ -440,6 +485,7 @@ def score_trained(t: ForumTables, models: tr.StanceModels) -> DataFrame:
 
 
 def score_with_trained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trained heads' probabilities for every scoreable, joinable comment."""
     models, _ = _stable_models(spark, data_dir)
     joined = score_trained(ForumTables(spark, data_dir), models)
     return joined.select("cid", "link_id", "pos_probability", "neg_probability")

@@ -115,6 +115,7 @@ def attach_threads(
 
 
 def flag(joined: DataFrame, settings: ScoringSettings | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Threshold both heads' probabilities and keep the flagged-row columns."""
     s = settings or ScoringSettings()
     flagged = hd.threshold_flags(joined, s.positive_threshold, s.negative_threshold)
     return flagged.select(*FLAG_COLUMNS, *keep)
