@@ -56,3 +56,17 @@ def test_trained_scoring_is_map_only(spark, data_root):
     plan = _plan(scored)
     assert not _hash_exchange_inputs(plan)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_megathread_is_salted_when_it_exceeds_a_partitions_share(spark, data_root):
+    # About a tenth of all comments sit in one thread: more than 1/16 of the rows.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        data_dir = os.path.join(data_root, "sf0.01")
+        hot = q.pp.hot_threads(q.ForumTables(spark, data_dir).comments).collect()
+        plan = _plan(q.threshold_flags(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert len(hot) >= 1 and all(2 <= r[1] <= 16 for r in hot)
+    assert "__salt" in plan and "__r_salt" in plan
