@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumpulse.operators import reports as rp
 from forumpulse.operators import vocabulary as vc
@@ -98,3 +99,24 @@ def test_vocabulary_cap_keeps_most_frequent(spark):
 def test_empty_vocabulary_is_an_error(spark):
     with pytest.raises(vc.EmptyVocabulary):
         vc.fit_vocabulary(_docs(spark, [["a"]] * 9), min_df=10)
+
+
+def test_thresholds_are_strict(spark):
+    from forumpulse.operators import heads as hd
+
+    df = spark.createDataFrame([(0.2, 0.25), (0.21, 0.25), (0.9, 0.9), (0.2000001, 0.2500001)],
+                               "pos_probability double, neg_probability double")
+    got = [(r.p_test, r.n_test) for r in hd.threshold_flags(df).collect()]
+    assert got == [(0, 0), (1, 0), (1, 1), (1, 1)]
+
+
+def test_vectors_are_binary_and_ignore_unknown_terms(spark):
+    from forumpulse.operators import training as tr
+
+    vocab = vc.Vocabulary(("plan", "great"), (20, 10))
+    docs = spark.createDataFrame([(["great", "great", "plan", "zzz"],), (["zzz", "yyy"],), ([],)], "grams array<string>")
+    rows = tr.feature_model(vocab).transform(docs).collect()
+    assert rows[0].features.toArray().tolist() == [1.0, 1.0]
+    assert rows[1].features.numNonzeros() == 0 and rows[2].features.numNonzeros() == 0
+    present = vc.vectorize(docs.withColumn("k", F.monotonically_increasing_id()), vocab.to_df(spark), key="k")
+    assert sorted((r.term_index, r.term) for r in present.collect()) == [(0, "plan"), (1, "great")]
