@@ -58,23 +58,29 @@ def document_frequency(docs: DataFrame, grams: str = "grams", min_df: int = 1) -
     return counted.where(F.col("doc_freq") >= F.lit(min_df)) if min_df > 1 else counted
 
 
-def _frequency_cutoff(candidates: DataFrame, max_terms: int) -> int:
-    """Smallest doc_freq d such that fewer than ``max_terms`` terms have doc_freq > d.
-
-    Works on the histogram of doc_freq values, whose size is at most the
-    square root of twice the number of (document, term) pairs.
+def top_terms(candidates: DataFrame, max_terms: int) -> DataFrame:
+    """The first ``max_terms`` candidates by (doc_freq descending, term ascending).
+
+    An exact, distributed ranking: a range-partitioned sort, fixed in place by
+    a checkpoint (or a persist when no checkpoint folder is set) so partition
+    numbers stay stable, row counts per sorted partition turned into offsets
+    (one row per partition), and a row number within each range partition.
+    No task ever holds more than one range partition of candidates.
     """
-    hist = candidates.groupBy("doc_freq").agg(F.count(F.lit(1)).alias("terms"))
-    running = F.sum("terms").over(
-        Window.orderBy(F.desc("doc_freq")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    row = (
-        hist.withColumn("running", running)
-        .where(F.col("running") >= F.lit(max_terms))
-        .agg(F.max("doc_freq"))
-        .first()
-    )
-    return int(row[0])
+    order = [F.desc("doc_freq"), F.asc("term")]
+    part = "__part"
+    placed = candidates.orderBy(*order).withColumn(part, F.spark_partition_id())
+    if placed.sparkSession.sparkContext.getCheckpointDir():
+        placed = placed.checkpoint(eager=True)
+    else:
+        placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
+        placed.count()
+    sizes = placed.groupBy(part).agg(F.count(F.lit(1)).alias("size"))
+    before = F.sum("size").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(part, F.coalesce(before, F.lit(0)).alias("offset"))
+    rank = F.col("offset") + F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    ranked = placed.join(F.broadcast(offsets), part).withColumn("__rank", rank)
+    return ranked.where(F.col("__rank") <= F.lit(max_terms)).select("term", "doc_freq")
 
 
 def fit_vocabulary(
@@ -84,7 +90,7 @@ def fit_vocabulary(
     max_terms: int = DEFAULT_MAX_TERMS,
 ) -> Vocabulary:
     """Fit the vocabulary over ``docs`` (one row per document, ``grams`` an array of terms)."""
-    # The candidate table (terms at or above min_df) is reused by up to four
+    # The candidate table (terms at or above min_df) is read by several
     # actions below; keeping it avoids re-running the text job for each.
     candidates = document_frequency(docs, grams, min_df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -93,13 +99,7 @@ def fit_vocabulary(
             raise EmptyVocabulary(
                 f"no term occurs in at least {min_df} documents; the vocabulary would be empty"
             )
-        chosen = candidates
-        if n > max_terms:
-            cutoff = _frequency_cutoff(candidates, max_terms)
-            above = candidates.where(F.col("doc_freq") > cutoff)
-            room = max_terms - above.count()
-            at_cutoff = candidates.where(F.col("doc_freq") == cutoff).orderBy("term").limit(room)
-            chosen = above.unionByName(at_cutoff)
+        chosen = top_terms(candidates, max_terms) if n > max_terms else candidates
         ordered = chosen.orderBy(F.desc("doc_freq"), F.asc("term")).collect()
     finally:
         candidates.unpersist()

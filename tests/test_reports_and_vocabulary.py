@@ -120,3 +120,12 @@ def test_vectors_are_binary_and_ignore_unknown_terms(spark):
     assert rows[1].features.numNonzeros() == 0 and rows[2].features.numNonzeros() == 0
     present = vc.vectorize(docs.withColumn("k", F.monotonically_increasing_id()), vocab.to_df(spark), key="k")
     assert sorted((r.term_index, r.term) for r in present.collect()) == [(0, "plan"), (1, "great")]
+
+
+def test_distributed_top_terms_equal_a_plain_sort(spark):
+    # Many ties at every frequency, spread over several partitions.
+    rows = [(f"t{i:04d}", 10 + (i * 7) % 13) for i in range(3000)]
+    cands = spark.createDataFrame(rows, "term string, doc_freq long").repartition(7)
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))[:1234]
+    got = sorted(((r.term, r.doc_freq) for r in vc.top_terms(cands, 1234).collect()), key=lambda r: (-r[1], r[0]))
+    assert got == expected
