@@ -80,9 +80,9 @@ class StanceModels:
 class TrainingReport:
     """Per-head results of a cross-validated fit."""
 
-    models: StanceModels
     train_rows: int
     test_rows: int
+    models: StanceModels | None = None
     cv_auc: dict[str, float | None] = field(default_factory=dict)
     test_auc: dict[str, float | None] = field(default_factory=dict)
     fold_metrics: list[tuple[str, int, int, int, float | None]] = field(default_factory=list)
@@ -238,7 +238,7 @@ def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) ->
         model = fit(head, reg, train.where(F.col("fold") != fold))
         return float(evaluator(head).evaluate(model.transform(train.where(F.col("fold") == fold))))
 
-    report = TrainingReport(models=None, train_rows=n_train, test_rows=n_test)  # type: ignore[arg-type]
+    report = TrainingReport(train_rows=n_train, test_rows=n_test)
     grid = list(s.reg_params)
     with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
         fold_jobs = {
