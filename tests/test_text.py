@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from forumpulse.operators import text_jobs as tj
 from tests import brute
 
-# Bodies and their expected grams, as space-separated lists.
+# Made-up bodies and their expected grams, as space-separated lists.
 GRAM_CASES = [
     ("Red fox runs", "red fox runs red_fox fox_runs red_fox_runs"),
     ("Good plan, bad timing.", "good plan bad timing good_plan bad_timing"),
@@ -86,7 +86,7 @@ def test_normalize_is_idempotent_and_collapses_space(spark):
     assert all("  " not in v for v in a.values())
 
 
-# Printable mix of letters, digits, punctuation, quotes, markup and spaces.
+# Made-up test text: a mix of letters, punctuation, quotes, markup, URL pieces and spaces.
 ALPHABET = list("ab AB.,!?;:'\"*#[]()_/-hwtps\t\n\xa0") + ["http:", "https:", "www.", "(http:", "/r/", "__"]
 
 
