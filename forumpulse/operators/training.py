@@ -48,7 +48,8 @@ class TrainingSettings:
     folds: int = 5
     train_fraction: float = 0.8
     seed: int = pp.DEFAULT_SEED
-    parallelism: int = 6
+    # Concurrent fits during cross-validation; None picks by training-set size.
+    parallelism: int | None = None
     target_tasks: int | None = None
 
 
@@ -220,6 +221,18 @@ def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | N
             labelled.unpersist()
 
 
+# Below this many training rows a fit's Spark jobs are short and mostly
+# scheduling; above it one fit keeps the cluster busy on its own.
+SMALL_TRAINING_SET = 1_000_000
+
+
+def fit_parallelism(s: TrainingSettings, train_rows: int) -> int:
+    """How many fits run at once: the setting, else 6 for small training sets and 2 for large ones."""
+    if s.parallelism:
+        return max(1, s.parallelism)
+    return 6 if train_rows < SMALL_TRAINING_SET else 2
+
+
 def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) -> TrainingReport:
     """Fold fits and refits over a materialised training table."""
     train = table.where("in_train")
@@ -240,7 +253,7 @@ def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) ->
 
     report = TrainingReport(train_rows=n_train, test_rows=n_test)
     grid = list(s.reg_params)
-    with ThreadPoolExecutor(max_workers=max(1, s.parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=fit_parallelism(s, n_train)) as pool:
         fold_jobs = {
             (head, reg, fold): pool.submit(fold_auc, head, reg, fold)
             for head in HEADS for reg in grid for fold in range(s.folds)
