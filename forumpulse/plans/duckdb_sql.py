@@ -364,3 +364,26 @@ LATEST_CRAWL_DAILY_SENTIMENT = FLAGGED_CTES.replace(
     " link_id DESC NULLS LAST, score DESC NULLS LAST, author DESC, community DESC,"
     " parent_id DESC NULLS LAST) = 1)\n  WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')",
 ) + f"SELECT {_date('timestamp')} AS Date, count(*) AS comments, {_SHARES} FROM flags GROUP BY 1"
+
+# Leading edge run, core and trailing edge run of one word (RE2 has lazy quantifiers).
+_WORD_PARTS = r"""'^([.!?,;:"'']*)(.*?)([.!?,;:"'']*)$'"""
+
+
+def _edge_chars(run: str) -> str:
+    # Characters of an edge run that become tokens: clause punctuation, quotes dropped.
+    return f"""list_filter(string_split(regexp_replace({run}, '["'']', '', 'g'), ''), lambda ch: ch <> '')"""
+
+
+def _word_tokens(word: str) -> str:
+    lead = f"regexp_extract({word}, {_WORD_PARTS}, 1)"
+    core = f"regexp_extract({word}, {_WORD_PARTS}, 2)"
+    trail = f"regexp_extract({word}, {_WORD_PARTS}, 3)"
+    return (f"list_concat({_edge_chars(lead)}, CASE WHEN {core} = '' THEN []::VARCHAR[] ELSE [{core}] END, "
+            f"{_edge_chars(trail)})")
+
+
+TOKENIZE = f"""
+SELECT id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT id, flatten(list_transform(list_filter(string_split({_clean('body')}, ' '), lambda w: w <> ''),
+                                        lambda w: {_word_tokens('w')})) AS t
+      FROM comments)"""
