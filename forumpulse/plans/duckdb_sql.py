@@ -387,3 +387,19 @@ SELECT id, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS pos, unnest(t) AS t
 FROM (SELECT id, flatten(list_transform(list_filter(string_split({_clean('body')}, ' '), lambda w: w <> ''),
                                         lambda w: {_word_tokens('w')})) AS t
       FROM comments)"""
+
+
+def _sampled(table: str) -> str:
+    return f"(SELECT * FROM {table} WHERE {_hash32(chr(39) + 'sample42:' + chr(39) + ' || id')} % 10000 < 2000)"
+
+
+# 20 % id samples of comments and of submissions, scored with the vocabulary of all labelled rows.
+SAMPLED_DAILY_SENTIMENT = FLAGGED_CTES.replace(
+    "  FROM comments\n  WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')",
+    f"  FROM {_sampled('comments')}\n  WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')",
+).replace(
+    "FROM scored s JOIN submissions b ON s.link_id = b.id",
+    f"FROM scored s JOIN {_sampled('submissions')} b ON s.link_id = b.id",
+) + f"SELECT {_date('timestamp')} AS Date, count(*) AS comments, {_SHARES} FROM flags GROUP BY 1"
+
+SQL_OVER_VIEWS = FLAGGED_CTES + f"SELECT {_date('timestamp')} AS Date, count(*) AS comments, {_SHARES} FROM flags GROUP BY 1"
