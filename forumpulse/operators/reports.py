@@ -200,5 +200,9 @@ def label_balance(labels: DataFrame, targets=("labeldem", "labelgop", "labeldjt"
 
 
 def preview(flags: DataFrame, n: int = 20) -> DataFrame:
-    """The n rows with the smallest cid (binary order)."""
-    return flags.orderBy("cid").limit(n)
+    """The n rows with the smallest cid (binary order).
+
+    Rows sharing a cid are ordered by their other columns, so the preview is
+    the same on every run. A top-n keeps at most n rows per task.
+    """
+    return flags.orderBy("cid", *[F.asc_nulls_first(c) for c in flags.columns if c != "cid"]).limit(n)

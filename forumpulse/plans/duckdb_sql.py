@@ -403,3 +403,9 @@ SAMPLED_DAILY_SENTIMENT = FLAGGED_CTES.replace(
 ) + f"SELECT {_date('timestamp')} AS Date, count(*) AS comments, {_SHARES} FROM flags GROUP BY 1"
 
 SQL_OVER_VIEWS = FLAGGED_CTES + f"SELECT {_date('timestamp')} AS Date, count(*) AS comments, {_SHARES} FROM flags GROUP BY 1"
+
+PREVIEW_SCORED = FLAGGED_CTES + """
+SELECT * FROM flags
+ORDER BY cid, link_id NULLS FIRST, timestamp NULLS FIRST, author_flair_text NULLS FIRST,
+         c_score NULLS FIRST, s_score NULLS FIRST, pos_probability, neg_probability, p_test, n_test
+LIMIT 20"""
