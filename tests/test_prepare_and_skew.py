@@ -131,3 +131,13 @@ def test_latest_crawl_keeps_the_newest_copy(spark):
     assert got["tie"] == ("b", 7)
     assert got["nullbody"] == ("x", 3)
     assert len(got) == 83
+
+
+def test_uniform_keys_are_not_salted(spark):
+    left = skew.with_row_key(spark.createDataFrame([(f"c{i}", f"t{i % 100}") for i in range(2000)],
+                                                   "cid string, link_id string"))
+    hot = skew.find_hot_keys(left.select("link_id"), "link_id", target_tasks=8)
+    assert hot.count() == 0
+    right = spark.createDataFrame([(f"t{i}", i) for i in range(100)], "id string, s_score int")
+    joined = skew.salted_join(left, right, "link_id", "id", hot, salt_by=[skew.ROW_KEY])
+    assert "__salt" not in joined.columns and joined.count() == 2000
