@@ -10,8 +10,6 @@ multiples of 1/8192, so the sums are exact and equal the batch plan's.
 
 from __future__ import annotations
 
-import uuid
-
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +17,13 @@ from pyspark.sql import functions as F
 from forumpulse.operators import heads as hd
 from forumpulse.operators.vocabulary import Vocabulary
 
-# Weight tables already built in this Python worker, by vocabulary token.
-_TABLES: dict[str, pd.DataFrame] = {}
-
-
-def _weights_table(token: str, broadcast) -> pd.DataFrame:
-    table = _TABLES.get(token)
-    if table is None:
-        terms, w_pos, w_neg = broadcast.value
-        table = pd.DataFrame({"w_pos": w_pos, "w_neg": w_neg}, index=pd.Index(terms, dtype=object))
-        _TABLES[token] = table
-    return table
-
 
 def fixed_head_sums(spark: SparkSession, vocabulary: Vocabulary):
-    """A function Column(array of terms) -> struct<z_pos, z_neg> for the fixed heads."""
+    """A function Column(array of terms) -> struct<z_pos, z_neg> for the fixed heads.
+
+    The UDF refers only to its closure and to pandas, so executors need no
+    copy of this package to run it.
+    """
     weights = hd.fixed_head_weights(vocabulary.to_df(spark)).collect()
     payload = (
         [r["term"] for r in weights],
@@ -41,11 +31,15 @@ def fixed_head_sums(spark: SparkSession, vocabulary: Vocabulary):
         [float(r["w_neg"]) for r in weights],
     )
     shared = spark.sparkContext.broadcast(payload)
-    token = uuid.uuid4().hex
+    built: dict = {}
 
     @F.pandas_udf("z_pos double, z_neg double")
     def sums(terms: pd.Series) -> pd.DataFrame:
-        table = _weights_table(token, shared)
+        table = built.get("weights")
+        if table is None:
+            names, w_pos, w_neg = shared.value
+            table = pd.DataFrame({"w_pos": w_pos, "w_neg": w_neg}, index=pd.Index(names, dtype=object))
+            built["weights"] = table
         flat = terms.explode()
         found = table.reindex(flat.to_numpy())
         found.index = flat.index
