@@ -7,8 +7,9 @@ document, page or other unit, so that a run can be compared with another one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forumpulse.llm import packing, token_store
+from forumpulse.llm import decontamination, packing, token_store
 from forumpulse.llm.storage import new_folder
 from forumpulse.llm.token_ids import default_tokenizer
 
@@ -27,3 +28,11 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "tokens")
     files = token_store.write_tokens(table(spark, folder, "documents"), target, default_tokenizer())
     return token_store.read_tokens(spark, target, files, with_ids=False)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and whether that makes it contaminated."""
+    found = decontamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", "n_items",
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
