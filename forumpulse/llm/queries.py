@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.llm import decontamination, packing, token_store
+from forumpulse.llm import decontamination, near_duplicates, packing, token_store
 from forumpulse.llm.storage import new_folder
 from forumpulse.llm.token_ids import default_tokenizer
 
@@ -36,3 +36,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", "n_items",
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), shingle=4, similarity=0.8)
