@@ -11,10 +11,10 @@ similarity of at least ``similarity``. The steps:
    the posterior chance that it is similar enough falls below ``miss``.
 4. What is left is verified on the full shingle sets.
 
-A band shared by many classes never yields all its pairs. First each member is
-compared with one leader; then only members that are still in another component
-than the leader are compared with the rest. Where those are many, the band is
-split by the other bands first.
+A band shared by many classes never yields all its pairs. In two turns each
+member is compared with one leader of the band. Then only members that are still
+in another component than the leader are compared with the rest: pair by pair
+where they are few, else in blocks that tasks share and that return links alone.
 """
 
 from __future__ import annotations
@@ -38,10 +38,9 @@ BATCH = 36
 SIMILARITY = 0.8
 SHINGLE = 5
 MISS = 1e-6
-# Members outside the leader's component that are compared with a whole band at once.
+# Members outside the leader's component that are compared with a whole band pair by pair.
 FEW = 32
-# Turns after which a band is no longer split.
-_SPLITS = 3
+_BLOCK, _REST_BLOCK = 256, 1024
 
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[:HASHES] >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
@@ -157,18 +156,63 @@ def _are_similar(percent: int):
     return test
 
 
-def _band_key(j: int, *more: str) -> Column:
-    return F.xxhash64(F.lit(j), F.substring("sketch", 2 * ROWS * j + 1, 2 * ROWS), *more)
+def _bands() -> Column:
+    """(number, band) of each band of a sketch."""
+    keys = [F.xxhash64(F.lit(j), F.substring("sketch", 2 * ROWS * j + 1, 2 * ROWS)) for j in range(BANDS)]
+    return F.posexplode(F.array(*keys)).alias("number", "band")
 
 
 def _shared(members: DataFrame) -> DataFrame:
-    """Members (band, id) of bands with at least two members."""
-    return members.join(members.groupBy("band").count().where("count > 1").select("band"), "band").select("band", "id")
+    """The members of bands that have at least two."""
+    return members.join(members.groupBy("band").count().where("count > 1").select("band"), "band")
 
 
-def _with_leader(strangers: DataFrame) -> DataFrame:
-    """Pairs (a, b) of strangers with their band's leader."""
-    return strangers.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+def _in_blocks(mixed: DataFrame, values: DataFrame, percent: int, similarity: float, miss: float) -> DataFrame:
+    """Links (a, b) between the strangers of each band and all its members in other components.
+
+    Strangers and members are dealt into blocks, and each pair of blocks is one group. A pair that shares
+    several bands is compared in the first; two components that a block has linked are not compared again.
+    """
+    sizes = mixed.groupBy("band").agg(F.ceil(F.count_if("stranger") / _BLOCK).cast("int").alias("blocks"),
+                                      F.ceil(F.count(F.lit(1)) / _REST_BLOCK).cast("int").alias("rest_blocks"))
+    sized = mixed.join(sizes, "band")
+
+    def dealt(rows: DataFrame, own: str, count: str, other: str, other_count: str, query: bool) -> DataFrame:
+        return rows.select("number", "band", "id", "component", F.lit(query).alias("query"),
+                           F.pmod(F.xxhash64("id"), F.col(count)).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other))
+
+    rows = dealt(sized.where("stranger"), "block", "blocks", "rest_block", "rest_blocks", True).unionByName(
+        dealt(sized, "rest_block", "rest_blocks", "block", "blocks", False))
+    least, similar = np.array(least_matches(similarity, miss)), _are_similar(percent)
+
+    def compare(group: pa.Table) -> pa.Table:
+        query = group.column("query").to_numpy()
+        number = group.column("number")[0].as_py()
+        ids, component = group.column("id").to_pylist(), group.column("component").to_pylist()
+        sketches = np.stack([np.frombuffer(x.as_buffer(), "<u2") for x in group.column("sketch")])
+        sets = [x.as_buffer() for x in group.column("shingles")]
+        rest = np.flatnonzero(~query)
+        joined: dict[int, int] = {}
+
+        def root(c: int) -> int:
+            while c in joined:
+                c = joined[c]
+            return c
+
+        links = []
+        for q in np.flatnonzero(query):
+            same = sketches[rest] == sketches[q]
+            agreed = np.cumsum(same.reshape(len(rest), -1, BATCH).sum(axis=2), axis=1)
+            first = same.reshape(len(rest), BANDS, ROWS).all(axis=2).argmax(axis=1)
+            for r in rest[(first == number) & (agreed >= least).all(axis=1)]:
+                a, b = root(component[q]), root(component[r])
+                if a != b and similar(sets[q], sets[r]):
+                    joined[a] = b
+                    links.append((min(ids[q], ids[r]), max(ids[q], ids[r])))
+        return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+
+    return rows.join(values, "id").groupBy("band", "block", "rest_block").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY, miss: float = MISS) -> DataFrame:
@@ -183,7 +227,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     named = sets.where("set_key is not null and doc_id is not null")
     classes = stored(named.groupBy("set_key").agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
                      .select("set_key", F.col("first.doc_id").alias("id"), "first.sketch"), "classes")
-    members = stored(_shared(classes.select("id", F.explode(F.array(*[_band_key(j) for j in range(BANDS)])).alias("band"))), "bands")
+    members = stored(_shared(classes.select("id", _bands())), "bands")
     full = stored(_full_sets(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle), "full-sets")
     percent = round(100 * similarity)
 
@@ -191,40 +235,37 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
         likely = stored(_kept(_both(pairs.distinct(), classes, "sketch"), _may_be_similar(similarity, miss)), "pairs")
         return _kept(_both(likely, full, "shingles"), _are_similar(percent))
 
-    links, labels, turn = None, None, 0
-    while not members.isEmpty():
-        of = members.withColumn("component", F.col("id")) if labels is None else (
-            members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    def mixed_bands(labels: DataFrame, turn: int) -> DataFrame:
+        """Members of bands with several components, each with the band's leader of this turn."""
+        of = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         leaders = of.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "component")).alias("leader"),
+            # By id alone: a document leads in most of its bands, and few different pairs arise.
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("leader"),
             F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        mixed = stored(of.join(leaders.select("band", "leader"), "band")
-                       .select("band", "id", "component", F.col("leader.id").alias("leader"),
-                               (F.col("component") != F.col("leader.component")).alias("stranger")), "mixed-bands")
-        strangers = mixed.where("stranger")
-        if turn == 0:
-            pairs = _with_leader(strangers)
-        else:
-            few = strangers.groupBy("band").count().select("band", (F.col("count") <= FEW).alias("few"))
-            if turn >= _SPLITS:
-                few = few.withColumn("few", F.lit(True))
-            rest = mixed.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
-            all_pairs = (strangers.join(few.where("few"), "band").join(rest, "band").where("component != other_component")
-                         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
-            many = few.where("not few")
-            pairs = all_pairs.unionByName(_with_leader(strangers.join(many, "band")))
-            split = mixed.join(many, "band").join(classes, "id")
-            members = stored(_shared(split.select("id", F.explode(F.array(*[_band_key(j, "band") for j in range(BANDS)])).alias("band"))), "bands")
-        found = stored(verified(pairs), "links")
-        links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
-            labels = connected_components(links)
-        turn += 1
-
-    names = classes.select("set_key", "id")
-    if labels is not None:
-        names = names.join(labels, "id", "left")
-    names = names.select("set_key", F.coalesce(*(["component"] if labels is not None else []), "id").alias("component"))
+        stranger = F.col("component") != F.col("leader.component")
+        return stored(of.join(leaders, "band").select(
+            "number", "band", "id", "component", F.col("leader.id").alias("leader"), stranger.alias("stranger")), "mixed-bands")
+
+    spark = docs.sparkSession
+    links = spark.createDataFrame([], "a long, b long")
+    labels = spark.createDataFrame([], "id long, component long")
+    for turn in range(2):
+        strangers = mixed_bands(labels, turn).where("stranger")
+        pairs = strangers.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        links = links.unionByName(stored(verified(pairs), "links"))
+        labels = connected_components(links)
+    mixed = mixed_bands(labels, 2)
+    strangers = mixed.where("stranger")
+    count = strangers.groupBy("band").count()
+    rest = mixed.select("band", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    pairs = (strangers.join(count.where(F.col("count") <= FEW), "band").join(rest, "band").where("component != other_component")
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
+    crowded = mixed.join(count.where(F.col("count") > FEW).select("band"), "band")
+    values = full.join(classes.select("id", "sketch"), "id")
+    links = links.unionByName(verified(pairs)).unionByName(_in_blocks(crowded, values, percent, similarity, miss))
+    labels = connected_components(links)
+
+    names = classes.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     result = sets.select("doc_id", "n_shingles", "set_key").join(names, "set_key", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return result.select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
