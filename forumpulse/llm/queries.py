@@ -6,10 +6,10 @@ document, page or other unit, so that a run can be compared with another one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.llm import decontamination, near_duplicates, packing, repeated_passages, token_store
+from forumpulse.llm import decontamination, near_duplicates, packing, quality, repeated_passages, token_store, toxicity
 from forumpulse.llm.storage import new_folder
 from forumpulse.llm.token_ids import default_tokenizer
 
@@ -47,3 +47,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in passages of 50 words that an earlier document has."""
     left = repeated_passages.without_repeats(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a third of them, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from labelled documents that are not held out."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    weights = toxicity.fit_toxicity(docs, labels.where(~held_out()))
+    scored = toxicity.toxicity_scores(docs, weights)
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether fixed and learnt quality rules keep it."""
+    docs = table(spark, folder, "documents")
+    return quality.quality(docs, quality.fit_quality(docs, table(spark, folder, "labels")))

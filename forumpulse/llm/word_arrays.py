@@ -19,6 +19,8 @@ SLICE_BYTES = 1 << 16
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# All ASCII characters but digits and letters, for words without their punctuation.
+MARKS = np.array([i < 0x80 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
 
@@ -85,9 +87,9 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
         first = last
 
 
-def word_spans(text: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(text: TextSlice, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start byte of each word, end byte, index of each document's first word plus the total)."""
-    inside = ~_SPACE[text.data]
+    inside = ~separators[text.data]
     edge = np.empty(len(inside) + 1, dtype=bool)
     edge[0], edge[-1] = True, True
     np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
@@ -100,12 +102,12 @@ def word_spans(text: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, text.offsets)
 
 
-def word_hashes(text: TextSlice, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: TextSlice, lower: bool = False, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word, index of each document's first word plus the total).
 
     ``lower`` turns A-Z into a-z first and leaves all other letters alone.
     """
-    starts, ends, bounds = word_spans(text)
+    starts, ends, bounds = word_spans(text, separators)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds
     data = _LOWER[text.data] if lower else text.data
