@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.llm import decontamination, near_duplicates, packing, quality, repeated_passages, token_store, toxicity
+from forumpulse.llm import decontamination, near_duplicates, packing, personal_data, quality, repeated_passages, token_store, toxicity
 from forumpulse.llm.storage import new_folder
 from forumpulse.llm.token_ids import default_tokenizer
 
@@ -67,3 +67,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether fixed and learnt quality rules keep it."""
     docs = table(spark, folder, "documents")
     return quality.quality(docs, quality.fit_quality(docs, table(spark, folder, "labels")))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each kind."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.personal_data(docs, personal_data.fit_field(docs))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(k) for k in personal_data.BASE_KINDS],
+                        F.sha2(joined("base_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
