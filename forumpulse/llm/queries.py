@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.llm import decontamination, near_duplicates, packing, personal_data, quality, repeated_passages, token_store, toxicity
+from forumpulse.llm import decontamination, near_duplicates, packing, personal_data, quality, repeated_passages, token_store, toxicity, warc
 from forumpulse.llm.storage import new_folder
 from forumpulse.llm.token_ids import default_tokenizer
 
@@ -82,3 +82,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *[count(k) for k in personal_data.BASE_KINDS],
                         F.sha2(joined("base_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and report each page as read back."""
+    target = new_folder(spark, "warc")
+    names = warc.write_archives(table(spark, folder, "pages"), target)
+    records = warc.read_archives(spark, target, names, payloads=False)
+
+    def page(record: str) -> Column:
+        return F.expr(f"try_cast(substring_index({record}, ':', -1) AS bigint)")
+
+    return records.where(F.col("record_type").isin("response", "revisit")).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

@@ -152,7 +152,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
             doc_ids = batch.column("doc_id").cast(pa.int64()).to_numpy()
             for text in text_slices(batch.column("text"), SLICE_BYTES):
                 if writer is None:
-                    out = where.open_output_stream(f"{path}/{name}")
+                    out = where.open_output_stream(f"{path}/{name}", compression=None)
                     writer = PlaneWriter(out, plane_bits)
                 ids, bounds = encoder(tokenizer).encode(text)
                 own = doc_ids[text.first: text.first + len(text)]
