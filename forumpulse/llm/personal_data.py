@@ -251,6 +251,17 @@ def personal_data(docs: DataFrame, field: SegmentField) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {kind}, base_spans {SPANS}, spans {SPANS}, masked string")
 
 
+def masked_documents(docs: DataFrame, field: SegmentField) -> DataFrame:
+    """``docs`` with every span in ``text`` replaced by its kind; all other columns stay."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.schema.get_field_index("text")
+            texts = [t and mask(t, find_spans(t, field)[1]) for t in (v.as_py() for v in batch.column(place))]
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def mask(text: str, spans: list[Span]) -> str:
     """The text with each span replaced; spans that overlap become one."""
     parts, done = [], 0

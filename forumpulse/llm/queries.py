@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.llm import decontamination, near_duplicates, packing, personal_data, quality, repeated_passages, token_store, toxicity, warc
+from forumpulse.llm import decontamination, language_model, near_duplicates, packing, personal_data, quality, repeated_passages, token_store, toxicity, warc
 from forumpulse.llm.storage import new_folder
 from forumpulse.llm.token_ids import default_tokenizer
 
@@ -58,7 +58,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from labelled documents that are not held out."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     weights = toxicity.fit_toxicity(docs, labels.where(~held_out()))
-    scored = toxicity.toxicity_scores(docs, weights)
+    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), weights)
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
@@ -95,3 +95,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     return records.where(F.col("record_type").isin("response", "revisit")).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's tokens are under a model of all documents."""
+    return language_model.stupid_backoff(table(spark, folder, "documents"), default_tokenizer())

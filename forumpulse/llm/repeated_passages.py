@@ -110,7 +110,8 @@ def _requests(docs: DataFrame, anchors: DataFrame, window: int, shares: int) ->
             for row, words in _documents(table):
                 runs = window_hashes(words, block)
                 place = ((runs >> np.uint64(32)) % np.uint64(shares) << np.uint64(32)) + (runs & np.uint64(0xFFFFFFFF))
-                hit = np.concatenate([[0], np.cumsum(np.isin(place, known))])
+                there = known[np.minimum(np.searchsorted(known, place), len(known) - 1)] == place
+                hit = np.concatenate([[0], np.cumsum(there)])
                 whole = window_hashes(words, window)
                 inside = window - block + 1
                 near = hit[inside: inside + len(whole)] > hit[: len(whole)]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from forumpulse.llm.labelled import labelled_sample
 from forumpulse.llm.word_arrays import MARKS, TextSlice, mix, text_slices, word_hashes
@@ -87,8 +88,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
 
 
 def toxicity_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """(doc_id, score) of every row: the chance that it is toxic. Null and empty texts get that of the bias alone."""
+    """``docs`` with a column score: the chance that the text is toxic.
+
+    Null and empty texts get the chance of a text without features. Repeated rows score alike. A column that
+    is already named score is replaced.
+    """
     weights = weights.astype(np.float32)
+    docs = docs.drop("score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +105,6 @@ def toxicity_scores(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 both = np.unique(owner[some] << BITS | place[some])
                 total = np.bincount(both >> BITS, weights[both & (_BIAS - 1)], minlength=len(text)) + weights[_BIAS]
                 scores.append(1 / (1 + np.exp(-np.clip(total, -35, 35))))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores))], names=["doc_id", "score"])
+            yield batch.append_column("score", pa.array(np.concatenate(scores)))
 
-    docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
