@@ -45,10 +45,11 @@ BARE_URL = r"(^|[^\p{L}\p{N}])(?:https?:|www\.)[^ ]*"
 _WORD_PARTS = r"(?s)^([.!?,;:\"']*)(.*?)([.!?,;:\"']*)$"
 # An edge run holding clause punctuation, either after a space (word start) or
 # before a space (word end). Spaces are doubled before splitting so that one
-# space never serves two runs.
-_CLAUSE_BREAK = r" [\"']*[.!?,;:][.!?,;:\"']*|[\"']*[.!?,;:][.!?,;:\"']* "
+# space never serves two runs. A match begins only where a run does, which keeps
+# long runs linear.
+_CLAUSE_BREAK = r" [\"']*[.!?,;:][.!?,;:\"']*|(?<![.!?,;:\"'])[\"']*[.!?,;:][.!?,;:\"']* "
 # Quote runs at a word's start or end (the text is space-padded, spaces doubled).
-_EDGE_QUOTES = r"( )[\"']+|[\"']+( )"
+_EDGE_QUOTES = r"( )[\"']+|(?<![\"'])[\"']+( )"
 
 
 def _empty_strings() -> Column:

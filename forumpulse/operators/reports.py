@@ -139,7 +139,9 @@ def hourly_shares(flags: DataFrame) -> DataFrame:
 
 
 def threshold_sweep(flags: DataFrame, steps: int = 20) -> DataFrame:
-    """(head, threshold, flagged, share) for thresholds k/steps, k = 1..steps-1, in one pass."""
+    """(head, threshold, flagged, share) for thresholds k/steps, k = 1..steps-1, in one pass.
+
+    Without scored rows every share is null."""
     heads = (("positive", "pos_probability"), ("negative", "neg_probability"))
     thresholds = [k / steps for k in range(1, steps)]
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -158,7 +160,7 @@ def threshold_sweep(flags: DataFrame, steps: int = 20) -> DataFrame:
         F.col("e.head").alias("head"),
         F.col("e.threshold").alias("threshold"),
         F.col("e.flagged").cast("long").alias("flagged"),
-        (F.col("e.flagged") / F.col("n")).cast("double").alias("share"),
+        F.try_divide("e.flagged", "n").cast("double").alias("share"),
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROW_KEY = "row_key"
+SPREAD_SETTING = "forumpulse.spreadPartitions"
 _HOT_KEY = "__hot_key"
 _SALTS = "__salts"
 _SALT = "__salt"
@@ -41,18 +42,16 @@ def with_row_key(df: DataFrame, name: str = ROW_KEY) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` tasks when it has fewer partitions.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``partitions`` tasks (default: the setting ``forumpulse.spreadPartitions``).
 
-    Large inputs already arrive in many file splits and pass through
-    untouched; a small input stored as a single row group would otherwise run
-    its whole text job in one task. Spark sorts before a round-robin
-    repartition, so a retried task sends the same rows to the same place.
+    Without either, ``df`` stays as it is: large inputs already arrive in many
+    file splits. Set it where a table is stored as few row groups, so that its
+    text work uses every core. Spark sorts before a round-robin repartition, so a
+    retried task sends the same rows to the same place.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    wanted = partitions or int(df.sparkSession.conf.get(SPREAD_SETTING, "0"))
+    return df.repartition(wanted) if wanted else df
 
 
 def default_target_tasks(df: DataFrame) -> int:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,17 +120,15 @@ def vectorize(docs: DataFrame, vocabulary: DataFrame, key: str, grams: str = "gr
 def approx_distinct_ngrams(docs_with_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(n, distinct_grams): HyperLogLog++ estimate of distinct grams per order n.
 
-    ``docs_with_orders`` has array columns ``g1``, ``g2``, ``g3``.
+    ``docs_with_orders`` has array columns ``g1``, ``g2``, ``g3``. Every
+    order has a row, 0 where no gram of it occurs.
     """
-    exploded = docs_with_orders.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(1).alias("n"), F.col("g1").alias("g")),
-                F.struct(F.lit(2).alias("n"), F.col("g2").alias("g")),
-                F.struct(F.lit(3).alias("n"), F.col("g3").alias("g")),
-            )
-        ).alias("o")
-    ).select(F.col("o.n").alias("n"), F.explode(F.array_distinct("o.g")).alias("gram"))
-    return exploded.groupBy("n").agg(
-        F.approx_count_distinct("gram", rsd).cast("double").alias("distinct_grams")
-    )
+    def numbered(n: int) -> Column:
+        return F.transform(F.array_distinct(f"g{n}"), lambda x: F.struct(F.lit(n).alias("n"), x.alias("gram")))
+
+    gram = F.explode(F.concat(*[numbered(n) for n in (1, 2, 3)]))
+    counts = docs_with_orders.select(gram.alias("o")).agg(*[
+        F.approx_count_distinct(F.when(F.col("o.n") == n, F.col("o.gram")), rsd).cast("double").alias(f"n{n}") for n in (1, 2, 3)
+    ])
+    rows = F.array(*[F.struct(F.lit(n).alias("n"), F.col(f"n{n}").alias("distinct_grams")) for n in (1, 2, 3)])
+    return counts.select(F.inline(rows))

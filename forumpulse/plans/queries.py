@@ -407,11 +407,10 @@ def _training_rows(t: ForumTables) -> DataFrame:
 
 
 def train_stance_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated heads saved as a new model set; one summary row per head."""
+    """Cross-validated heads saved as the folder's newest model set; one summary row per head."""
     t = ForumTables(spark, data_dir)
     report = tr.cross_validated_training(_training_rows(t))
-    path = shared_folder(spark, "trained", uuid.uuid4().hex)
-    ms.save_models(spark, report.models, path)
+    ms.save_models(spark, report.models, model_set_path(spark, data_dir), overwrite=True)
     rows = [
         (head, len(report.models.vocabulary), report.train_rows, report.test_rows,
          report.cv_auc[head], report.test_auc[head])

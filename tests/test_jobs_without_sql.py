@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from forumpulse.operators import vocabulary as vc
+from forumpulse.operators import reports as rp
 from forumpulse.operators import text_jobs as tj
 from forumpulse.plans import queries as q
 from forumpulse.sources.tables import ForumTables
@@ -76,3 +78,11 @@ def test_quantiles_on_scored_rows(spark, small):
         col = [f.pos_probability if r.head == "positive" else f.neg_probability for f in flags]
         assert sum(1 for v in col if v < r.probability) <= (r.quantile + 0.01) * n
         assert sum(1 for v in col if v <= r.probability) >= (r.quantile - 0.01) * n
+
+
+def test_estimates_and_sweeps_have_all_rows_without_input(spark):
+    none = spark.createDataFrame([(["a"], [], [])], "g1 array<string>, g2 array<string>, g3 array<string>")
+    assert [tuple(r) for r in vc.approx_distinct_ngrams(none).orderBy("n").collect()] == [(1, 1.0), (2, 0.0), (3, 0.0)]
+    flags = spark.createDataFrame([], "pos_probability double, neg_probability double")
+    rows = rp.threshold_sweep(flags).collect()
+    assert len(rows) == 38 and all(r.flagged == 0 and r.share is None for r in rows)

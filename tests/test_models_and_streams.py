@@ -162,3 +162,21 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root, scratch):
         ).collect()
     }
     assert daily == expected
+    # A restart without new files still has the totals.
+    assert {r.Date: (r.rows, r.positive, r.negative) for r in run_both().collect()} == expected
+
+
+def test_stream_reads_folder_tables_and_old_files(spark, data_root, scratch):
+    comments = ForumTables(spark, f"{data_root}/sf0.001").comments
+    comments.repartition(3).write.parquet(f"{scratch}/in/comments.parquet")
+    for part in glob.glob(f"{scratch}/in/comments.parquet/part-*"):
+        os.utime(part, (0, 0))
+    run = sj.StreamRun(f"{scratch}/run")
+    sj.run_to_table(sj.comments_stream(spark, f"{scratch}/in"), run)
+    assert spark.read.parquet(run.flags).count() == comments.count()
+
+
+def test_stream_names_a_missing_column(spark, data_root, scratch):
+    ForumTables(spark, f"{data_root}/sf0.001").comments.drop("body").write.parquet(f"{scratch}/in/comments.parquet")
+    with pytest.raises(Exception, match="body"):
+        sj.comments_stream(spark, f"{scratch}/in")
