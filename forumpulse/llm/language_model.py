@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumpulse.llm.storage import stored
 from forumpulse.llm.token_ids import SLICE_BYTES, encoder
 from forumpulse.llm.word_arrays import text_slices
 
@@ -62,7 +63,7 @@ def stupid_backoff(docs: DataFrame, tokenizer: str, least: int = LEAST, backoff:
     they occur. A null doc_id is scored like any other. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce(F.shiftright("doc_id", _GROUP_BITS), F.lit(-1)).alias("group"))
-    asked = _counted(docs, tokenizer)
+    asked = stored(_counted(docs, tokenizer), "token-pairs")
     counts = asked.groupBy("pair").agg(F.sum("n").alias("n"))
     singles = counts.groupBy(F.shiftright("pair", 20).alias("token")).agg(F.sum("n").alias("times"))  # bounded by the vocabulary
     total = F.broadcast(singles.agg(F.sum("times").alias("total")))
