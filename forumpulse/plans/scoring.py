@@ -8,7 +8,7 @@
              ─ join submissions on thread, hot threads salted            [narrow rows]
              ─ thresholds ─ reports
 
-The comment text never crosses a shuffle: it is turned into grams and scores
+In scoring, the comment text never crosses a shuffle: it is turned into grams and scores
 inside the scan's tasks, and only narrow rows move afterwards.
 """
 
