@@ -55,9 +55,11 @@ def filter_sarcasm(comments: DataFrame, body: str = "body") -> DataFrame:
     return comments.where(~F.coalesce(F.col(body).contains(SARCASM_MARK), F.lit(False)))
 
 
-def scoreable(comments: DataFrame, body: str = "body") -> DataFrame:
-    """Rows the classifier scores: a body that is present, not a quote and not sarcastic."""
-    return filter_sarcasm(filter_quotes(comments.where(F.col(body).isNotNull()), body), body)
+def scoreable(comments: DataFrame, body: str = "body", drop_quotes: bool = True, drop_sarcasm: bool = True) -> DataFrame:
+    """Rows the classifier scores: a body that is present and, unless switched off, neither a quote nor sarcastic."""
+    rows = comments.where(F.col(body).isNotNull())
+    rows = filter_quotes(rows, body) if drop_quotes else rows
+    return filter_sarcasm(rows, body) if drop_sarcasm else rows
 
 
 def flag_state(df: DataFrame, names=STATE_NAMES) -> DataFrame:

@@ -208,3 +208,50 @@ def preview(flags: DataFrame, n: int = 20) -> DataFrame:
     the same on every run. A top-n keeps at most n rows per task.
     """
     return flags.orderBy("cid", *[F.asc_nulls_first(c) for c in flags.columns if c != "cid"]).limit(n)
+
+
+def sentiment_by_author(flags: DataFrame, least: int = 10) -> DataFrame:
+    """(author, comments, posprob, negprob) of authors with ``least`` rows or more; deleted accounts are left out."""
+    known = flags.where(~F.col("author").eqNullSafe("[deleted]"))
+    return shares_by(known, "author").where(F.col("rows") >= least).select(
+        "author", F.col("rows").alias("comments"), "posprob", "negprob"
+    )
+
+
+def reply_sentiment(flags: DataFrame) -> DataFrame:
+    """(parent_p_test, parent_n_test, replies, posprob, negprob) over all pairs of a reply and its parent.
+
+    ``flags`` has cid, parent_id and both flags. Replies are summed up per parent and copies of a parent per
+    flag before they meet, so a comment with very many replies is one row in the join.
+    """
+    replies = flags.where(F.col("parent_id").startswith("t1_")).groupBy(F.expr("substring(parent_id, 4)").alias("cid")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("p_test").alias("positive"), F.sum("n_test").alias("negative")
+    )
+    parents = flags.groupBy("cid", F.col("p_test").alias("parent_p_test"), F.col("n_test").alias("parent_n_test")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    pairs = F.sum(F.col("rows") * F.col("copies"))
+    return parents.join(replies, "cid").groupBy("parent_p_test", "parent_n_test").agg(
+        pairs.alias("replies"),
+        (F.sum(F.col("positive") * F.col("copies")) / pairs).alias("posprob"),
+        (F.sum(F.col("negative") * F.col("copies")) / pairs).alias("negprob"),
+    )
+
+
+def flag_quality(scored: DataFrame, label: str = "labeldjt") -> DataFrame:
+    """Precision and recall per head at thresholds 0.05 to 0.95; one row each, also without input."""
+    heads = {"positive": ("pos_probability", 1), "negative": ("neg_probability", -1)}
+    steps = [k / 20 for k in range(1, 20)]
+    counts, rows = [F.count(F.lit(1)).alias("rows")], []
+    for head, (probability, value) in heads.items():
+        case = F.col(label).eqNullSafe(value)
+        counts.append(F.count_if(case).alias(f"{head}_cases"))
+        for k, t in enumerate(steps):
+            above = F.col(probability) > t
+            counts += [F.count_if(above).alias(f"{head}_flagged_{k}"), F.count_if(above & case).alias(f"{head}_hits_{k}")]
+            rows.append(F.struct(
+                F.lit(head).alias("head"), F.lit(t).alias("threshold"), F.col("rows"), F.col(f"{head}_cases").alias("cases"),
+                F.col(f"{head}_flagged_{k}").alias("flagged"), F.col(f"{head}_hits_{k}").alias("hits")))
+    return scored.agg(*counts).select(F.inline(F.array(*rows))).select(
+        "*", F.try_divide("hits", "flagged").alias("precision"), F.try_divide("hits", "cases").alias("recall")
+    )

@@ -7,8 +7,8 @@ key to one task. ``salted_join`` spreads each hot key of the large side over
 several salt values and copies the matching rows of the other side once per
 salt, so every task gets a bounded slice.
 
-Hot keys are found in one pass with Spark's frequent-items sketch, then
-counted exactly. The hot-key table has at most ``target_tasks`` rows by
+Hot keys are found by an exact count per key, of which only keys and partial
+counts are shuffled. The hot-key table has at most ``target_tasks`` rows by
 construction (a hot key holds more than ``1 / target_tasks`` of the rows), so
 broadcasting it is always safe. Adaptive query execution stays on as a
 second line of defence.
@@ -27,8 +27,6 @@ SPREAD_SETTING = "forumpulse.spreadPartitions"
 _HOT_KEY = "__hot_key"
 _SALTS = "__salts"
 _SALT = "__salt"
-# freqItems rejects supports below this.
-_MIN_SUPPORT = 1e-4
 
 
 def with_row_key(df: DataFrame, name: str = ROW_KEY) -> DataFrame:
@@ -66,30 +64,19 @@ def find_hot_keys(df: DataFrame, key: str, target_tasks: int | None = None) -> D
     key's rows should be spread over, at most ``target_tasks``. At most
     ``target_tasks`` rows come back.
     """
-    spark = df.sparkSession
     tasks = max(1, target_tasks or default_target_tasks(df))
-    support = max(_MIN_SUPPORT, 1.0 / (2 * tasks))
     keys = df.select(F.col(key).alias(_HOT_KEY))
-    # One pass, bounded memory: a superset of every key above the support.
-    candidates = keys.stat.freqItems([_HOT_KEY], support).first()[0]
-    candidates = [c for c in candidates if c is not None]
+    fair_share = keys.count() / tasks
+    counts = keys.where(F.col(_HOT_KEY).isNotNull()).groupBy(_HOT_KEY).count()
+    hot = [
+        (r[_HOT_KEY], min(tasks, max(2, math.ceil(r["count"] / fair_share))))
+        for r in counts.where(F.col("count") > fair_share).collect()
+    ]
     schema = T.StructType([
         T.StructField(_HOT_KEY, df.schema[key].dataType),
         T.StructField(_SALTS, T.IntegerType()),
     ])
-    if not candidates:
-        return spark.createDataFrame([], schema)
-    # Exact counts of the candidates plus the total, in one aggregation whose
-    # output has at most len(candidates) + 1 rows.
-    bucket = F.when(F.col(_HOT_KEY).isin(candidates), F.col(_HOT_KEY))
-    counts = keys.groupBy(bucket.alias("k")).count().collect()
-    total = sum(r["count"] for r in counts)
-    fair_share = total / tasks
-    hot = []
-    for r in counts:
-        if r["k"] is not None and r["count"] > fair_share:
-            hot.append((r["k"], min(tasks, max(2, math.ceil(r["count"] / fair_share)))))
-    return spark.createDataFrame(hot, schema)
+    return df.sparkSession.createDataFrame(hot, schema)
 
 
 def salted_join(

@@ -19,7 +19,7 @@ concurrently as ``CrossValidator(parallelism=...)`` would run them.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -48,8 +48,8 @@ class TrainingSettings:
     folds: int = 5
     train_fraction: float = 0.8
     seed: int = pp.DEFAULT_SEED
-    # Concurrent fits during cross-validation; None picks by training-set size.
-    parallelism: int | None = None
+    # Fits that run at once during cross-validation; raise it where one fit leaves cores idle.
+    parallelism: int = 4
     target_tasks: int | None = None
 
 
@@ -73,9 +73,6 @@ class StanceModels:
             class_one_probability("neg_prob").alias("neg_probability"),
         )
 
-    def head(self, name: str) -> LogisticRegressionModel:
-        return self.positive if name == "positive" else self.negative
-
 
 @dataclass
 class TrainingReport:
@@ -195,6 +192,26 @@ def train_without_validation(labelled: DataFrame, settings: TrainingSettings | N
             labelled.unpersist()
 
 
+def train_topics(labelled: DataFrame, label_cols: dict[str, str], settings: TrainingSettings | None = None) -> dict[str, StanceModels]:
+    """Both heads for each topic of ``label_cols`` (topic: label column), over one shared vocabulary."""
+    s = settings or TrainingSettings()
+    labelled, release = persist_once(labelled)
+    try:
+        vocab = fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
+        models = {}
+        for topic, column in label_cols.items():
+            targets = training_table(labelled, replace(s, label_col=column))
+            table = feature_model(vocab).transform(targets).select("features", "positive", "negative").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                models[topic] = fit_heads(table, vocab, s)
+            finally:
+                table.unpersist()
+        return models
+    finally:
+        if release:
+            labelled.unpersist()
+
+
 def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | None = None) -> TrainingReport:
     """Vocabulary on all labelled rows; per head, k-fold selection over the grid on the
     training share, a refit of the best setting, and AUC on the held-out share.
@@ -221,18 +238,6 @@ def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | N
             labelled.unpersist()
 
 
-# Below this many training rows a fit's Spark jobs are short and mostly
-# scheduling; above it one fit keeps the cluster busy on its own.
-SMALL_TRAINING_SET = 1_000_000
-
-
-def fit_parallelism(s: TrainingSettings, train_rows: int) -> int:
-    """How many fits run at once: the setting, else 6 for small training sets and 2 for large ones."""
-    if s.parallelism:
-        return max(1, s.parallelism)
-    return 6 if train_rows < SMALL_TRAINING_SET else 2
-
-
 def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) -> TrainingReport:
     """Fold fits and refits over a materialised training table."""
     train = table.where("in_train")
@@ -253,7 +258,7 @@ def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) ->
 
     report = TrainingReport(train_rows=n_train, test_rows=n_test)
     grid = list(s.reg_params)
-    with ThreadPoolExecutor(max_workers=fit_parallelism(s, n_train)) as pool:
+    with ThreadPoolExecutor(max_workers=s.parallelism) as pool:
         fold_jobs = {
             (head, reg, fold): pool.submit(fold_auc, head, reg, fold)
             for head in HEADS for reg in grid for fold in range(s.folds)
@@ -284,14 +289,13 @@ def _cross_validate(table: DataFrame, vocab: Vocabulary, s: TrainingSettings) ->
     return report
 
 
-def head_weights(spark: SparkSession, models: StanceModels, head: str) -> DataFrame:
+def head_weights(spark: SparkSession, vocabulary: Vocabulary, model: LogisticRegressionModel) -> DataFrame:
     """(term, weight) for every vocabulary term, plus (null, intercept).
 
     The coefficient vector has one entry per vocabulary term, so its size is
     bounded by the vocabulary cap.
     """
-    model = models.head(head)
     coefs = model.coefficients.toArray().tolist()
-    rows = list(zip(models.vocabulary.terms, coefs)) + [(None, float(model.intercept))]
+    rows = list(zip(vocabulary.terms, coefs)) + [(None, float(model.intercept))]
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType())])
     return spark.createDataFrame(rows, schema)

@@ -360,7 +360,7 @@ SENTIMENT_BY_COMMUNITY = FLAGGED_CTES.replace(
 LATEST_CRAWL_DAILY_SENTIMENT = FLAGGED_CTES.replace(
     "  FROM comments\n  WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')",
     "  FROM (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_utc DESC,"
-    " body DESC NULLS LAST, created_utc DESC NULLS LAST, author_flair_text DESC NULLS LAST,"
+    " sha256(body) DESC NULLS LAST, created_utc DESC NULLS LAST, author_flair_text DESC NULLS LAST,"
     " link_id DESC NULLS LAST, score DESC NULLS LAST, author DESC, community DESC,"
     " parent_id DESC NULLS LAST) = 1)\n  WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')",
 ) + f"SELECT {_date('timestamp')} AS Date, count(*) AS comments, {_SHARES} FROM flags GROUP BY 1"

@@ -235,8 +235,8 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present vocabulary terms per labelled row (join_labels rows, repeats kept)."""
     t = ForumTables(spark, data_dir)
-    vocab = sc.fit_stance_vocabulary(t.comments, t.labels)
-    rows = tj.add_grams(spread(sc.labelled_comments(t.comments, t.labels).select("Input_id", "body")))
+    rows = _stored_training_rows(t)
+    vocab = vc.fit_vocabulary(rows)
     return vc.vectorize(rows, vocab.to_df(spark), key="Input_id")
 
 
@@ -264,8 +264,8 @@ def extract_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of the fixed heads on labelled comments with a body."""
     t = ForumTables(spark, data_dir)
-    vocab = sc.fit_stance_vocabulary(t.comments, t.labels)
-    rows = sc.labelled_grams(t.comments, t.labels)
+    rows = _stored_training_rows(t)
+    vocab = vc.fit_vocabulary(rows)
     weights = hd.fixed_head_weights(vocab.to_df(spark))
     scored = hd.score_with_weight_table(rows, weights, [pp.LABEL_KEY, "labeldjt"])
     scored = scored.select(
@@ -331,9 +331,7 @@ def latest_crawl_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFram
     only the scored rows are reduced to the newest crawl of each comment id.
     """
     t = ForumTables(spark, data_dir)
-    vocab = sc.fit_stance_vocabulary(t.comments, t.labels)
-    newest = pp.latest_crawl(t.comments_all_columns).select(*t.comments.columns)
-    flags = sc.fixed_head_flags(newest, t.submissions, t.labels, vocabulary=vocab)
+    flags = sc.newest_crawl_flags(t.comments_all_columns, t.submissions, t.labels)
     daily = rp.shares_by(flags, epoch_to_date_expr("timestamp").alias("Date"))
     return daily.select("Date", F.col("rows").alias("comments"), "posprob", "negprob")
 
@@ -368,10 +366,10 @@ def probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.probability_quantiles(_flags(spark, data_dir))
 
 
-def megathread_hourly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly shares in the thread with the most comments."""
+def megathread_hourly_sentiment(spark: SparkSession, data_dir: str, thread: str | None = None) -> DataFrame:
+    """Hourly shares in ``thread`` (id without prefix; default: the one with the most comments)."""
     t = ForumTables(spark, data_dir)
-    thread = sc.busiest_thread(t.comments)
+    thread = thread or sc.busiest_thread(t.comments)
     flags = sc.fixed_head_flags(
         t.comments, t.submissions, t.labels, comment_filter=F.col("link_id") == F.lit(thread)
     )
@@ -406,6 +404,11 @@ def _training_rows(t: ForumTables) -> DataFrame:
     return sc.labelled_grams(t.comments, t.labels)
 
 
+def _stored_training_rows(t: ForumTables) -> DataFrame:
+    """The training rows, joined and cut into grams once for several uses."""
+    return tr.materialize(_training_rows(t))[0]
+
+
 def train_stance_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated heads saved as the folder's newest model set; one summary row per head."""
     t = ForumTables(spark, data_dir)
@@ -430,28 +433,26 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _train_split_heads(t: ForumTables) -> tr.StanceModels:
-    """Both heads fitted on the training share of labelled rows (vocabulary on all)."""
-    labelled = _training_rows(t)
+def _split_head_weights(spark: SparkSession, data_dir: str, head: str) -> DataFrame:
+    """Weights of one head fitted on the training share of labelled rows (vocabulary on all)."""
+    labelled = _stored_training_rows(ForumTables(spark, data_dir))
     s = tr.TrainingSettings()
     vocab = vc.fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
     table = tr.feature_model(vocab).transform(tr.training_table(labelled, s)).where("in_train")
-    return tr.fit_heads(table.select("features", "positive", "negative"), vocab, s)
+    return tr.head_weights(spark, vocab, tr.estimator(head, s).fit(table.select("features", head)))
 
 
 def train_positive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive-head weight per vocabulary term (and the intercept), fitted on the training share."""
-    models = _train_split_heads(ForumTables(spark, data_dir))
-    return tr.head_weights(spark, models, "positive")
+    return _split_head_weights(spark, data_dir, "positive")
 
 
 def train_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative-head weight per vocabulary term (and the intercept), fitted on the training share."""
-    models = _train_split_heads(ForumTables(spark, data_dir))
-    return tr.head_weights(spark, models, "negative")
+    return _split_head_weights(spark, data_dir, "negative")
 
 
-def _stable_models(spark: SparkSession, data_dir: str) -> tuple[tr.StanceModels, str]:
+def saved_models(spark: SparkSession, data_dir: str) -> tuple[tr.StanceModels, str]:
     """The model set of this input folder: loaded when complete, else trained and saved."""
     t = ForumTables(spark, data_dir)
     return ms.load_or_train(
@@ -472,7 +473,7 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reuse the folder's complete model set or train and save one; reports which happened."""
-    models, source = _stable_models(spark, data_dir)
+    models, source = saved_models(spark, data_dir)
     return spark.createDataFrame([(source, len(models.vocabulary))], "source STRING, vocabulary_size BIGINT")
 
 
@@ -485,7 +486,7 @@ def score_trained(t: ForumTables, models: tr.StanceModels) -> DataFrame:
 
 def score_with_trained_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trained heads' probabilities for every scoreable, joinable comment."""
-    models, _ = _stable_models(spark, data_dir)
+    models, _ = saved_models(spark, data_dir)
     joined = score_trained(ForumTables(spark, data_dir), models)
     return joined.select("cid", "link_id", "pos_probability", "neg_probability")
 
@@ -508,3 +509,63 @@ def sentiment_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = report.models.score(rows, keep=[ROW_KEY, *sc.SCORED_CARRY])
     flags = sc.flag(sc.attach_threads(scored, comments, submissions))
     return rp.all_reports(flags)
+
+
+def sentiment_reports_trained_heads(
+    spark: SparkSession, data_dir: str, drop_quotes: bool = True, drop_sarcasm: bool = True,
+    comment_fraction: float = 1.0, submission_fraction: float = 1.0,
+) -> DataFrame:
+    """The five reports over all comments, scored with the folder's saved heads.
+
+    Quoting or sarcastic comments can be kept, and either table sampled by id.
+    """
+    t = ForumTables(spark, data_dir)
+    models, _ = saved_models(spark, data_dir)
+    comments = pp.sample_by_key(t.comments, "id", comment_fraction, pp.DEFAULT_SEED)
+    submissions = pp.sample_by_key(t.submissions, "id", submission_fraction, pp.DEFAULT_SEED)
+    rows = sc.scoreable_rows(comments, drop_quotes=drop_quotes, drop_sarcasm=drop_sarcasm)
+    scored = models.score(rows, keep=[ROW_KEY, *sc.SCORED_CARRY])
+    return rp.all_reports(sc.flag(sc.attach_threads(scored, comments, submissions)))
+
+
+def heldout_flag_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the saved heads on labelled rows they were not trained on, by threshold."""
+    models, _ = saved_models(spark, data_dir)
+    rows = pp.split_train_test(_training_rows(ForumTables(spark, data_dir))).where("NOT in_train")
+    return rp.flag_quality(models.score(rows, keep=["labeldjt"]))
+
+
+def topic_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily shares for each labelled topic, from two heads per topic."""
+    t = ForumTables(spark, data_dir)
+    labels = {topic: f"label{topic}" for topic in ("dem", "gop", "djt")}
+    labelled = sc.labelled_comments(t.comments, t.labels).where("body IS NOT NULL")
+    models = tr.train_topics(tj.add_grams(spread(labelled.select("Input_id", "body", *labels.values()))), labels)
+    scored = sc.scoreable_rows(t.comments).drop("body")
+    for topic, heads in models.items():
+        names = {"pos_probability": f"{topic}_pos", "neg_probability": f"{topic}_neg"}
+        scored = heads.score(scored, keep=scored.columns).withColumnsRenamed(names)
+    joined = sc.attach_threads(scored.drop("grams"), t.comments, t.submissions)
+    topics = F.array(*[
+        F.struct(F.lit(topic).alias("topic"), F.col(f"{topic}_pos").alias("pos_probability"), F.col(f"{topic}_neg").alias("neg_probability"))
+        for topic in labels
+    ])
+    flags = hd.threshold_flags(joined.select("timestamp", F.inline(topics)))
+    daily = rp.shares_by(flags, "topic", epoch_to_date_expr("timestamp").alias("Date"))
+    return daily.select("topic", "Date", F.col("rows").alias("comments"), "posprob", "negprob")
+
+
+# ---------------------------------------------------------------- people and replies
+
+def author_stance_profile(spark: SparkSession, data_dir: str, least: int = 10) -> DataFrame:
+    """Positive and negative shares per author with at least ``least`` scored comments."""
+    t = ForumTables(spark, data_dir)
+    flags = sc.fixed_head_flags(t.comments_all_columns, t.submissions, t.labels, keep=("author",))
+    return rp.sentiment_by_author(flags, least)
+
+
+def reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative shares of replies, by the flags of the comment they answer."""
+    t = ForumTables(spark, data_dir)
+    flags = sc.fixed_head_flags(t.comments_all_columns, t.submissions, t.labels, keep=("parent_id",))
+    return rp.reply_sentiment(tr.materialize(flags.select("cid", "parent_id", "p_test", "n_test"))[0])

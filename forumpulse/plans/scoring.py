@@ -68,10 +68,11 @@ def fit_stance_vocabulary(
 
 
 def scoreable_rows(
-    comments: DataFrame, comment_filter: Column | None = None, keep: tuple[str, ...] = ()
+    comments: DataFrame, comment_filter: Column | None = None, keep: tuple[str, ...] = (),
+    drop_quotes: bool = True, drop_sarcasm: bool = True,
 ) -> DataFrame:
     """Projected, filtered comment rows with a row key and their grams (plus ``keep`` columns)."""
-    rows = pp.scoreable(pp.project_comments(comments, keep))
+    rows = pp.scoreable(pp.project_comments(comments, keep), drop_quotes=drop_quotes, drop_sarcasm=drop_sarcasm)
     if comment_filter is not None:
         rows = rows.where(comment_filter)
     return add_grams(spread(with_row_key(rows)))
@@ -140,6 +141,26 @@ def fixed_head_flags(
     return flag(attach_threads(scored, comments, submissions, s.target_tasks), s, keep)
 
 
+def newest_crawl_flags(comments: DataFrame, submissions: DataFrame, labels: DataFrame) -> DataFrame:
+    """``fixed_head_flags`` rows of each comment id's newest crawl (highest retrieved_utc) only.
+
+    Every crawl is scored where it is read. The newest is then chosen among narrow rows, by a ``max`` that
+    tasks compute in part before the shuffle. Ties go to the greatest SHA-256 of the body, then to the other
+    columns. A comment whose newest crawl is not scoreable has no row.
+    """
+    body = F.col("body")
+    wanted = body.isNotNull() & ~body.startswith(pp.QUOTE_MARK) & ~body.contains(pp.SARCASM_MARK)
+    others = ["author", "community", "parent_id"]
+    rows = with_row_key(pp.project_comments(comments, ("retrieved_utc", *others)))
+    rows = rows.withColumns({"wanted": F.coalesce(wanted, F.lit(False)), "body_hash": F.sha2(body, 256)})
+    kept = ("retrieved_utc", "body_hash", *others, "wanted")
+    scored = score_fixed(add_grams(spread(rows)), fit_stance_vocabulary(comments, labels), kept)
+    order = ["retrieved_utc", "body_hash", "timestamp", "author_flair_text", "link_id", "c_score", *others]
+    newest = scored.groupBy("cid").agg(
+        F.max(F.struct(*order, ROW_KEY, "wanted", "pos_probability", "neg_probability")).alias("newest"))
+    return flag(attach_threads(newest.select("cid", "newest.*").where("wanted"), comments, submissions))
+
+
 def fixed_head_scores(
     comments: DataFrame, submissions: DataFrame, labels: DataFrame, settings: ScoringSettings | None = None
 ) -> DataFrame:

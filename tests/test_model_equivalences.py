@@ -35,8 +35,8 @@ def test_weight_table_scores_equal_model_transform(spark, labelled):
     models = tr.train_without_validation(labelled)
     keyed = labelled.withColumn("k", F.monotonically_increasing_id()).cache()
     direct = {r.k: (r.pos_probability, r.neg_probability) for r in models.score(keyed, keep=["k"]).collect()}
-    pos = tr.head_weights(spark, models, "positive")
-    neg = tr.head_weights(spark, models, "negative")
+    pos = tr.head_weights(spark, models.vocabulary, models.positive)
+    neg = tr.head_weights(spark, models.vocabulary, models.negative)
     weights = (pos.where("term IS NOT NULL").withColumnRenamed("weight", "w_pos")
                .join(neg.where("term IS NOT NULL").withColumnRenamed("weight", "w_neg"), "term"))
     via_table = hd.score_with_weight_table(

@@ -41,8 +41,8 @@ def test_heads_learn_their_own_targets(spark, labelled):
         df = spark.createDataFrame([(getattr(r, col), int(r.labeldjt == label)) for r in scored], "s double, y int")
         auc, _, _ = hd.exact_auc(df, "s", "y")
         assert auc == pytest.approx(1.0)
-    pos_w = dict((r.term, r.weight) for r in tr.head_weights(spark, models, "positive").collect())
-    neg_w = dict((r.term, r.weight) for r in tr.head_weights(spark, models, "negative").collect())
+    pos_w = dict((r.term, r.weight) for r in tr.head_weights(spark, models.vocabulary, models.positive).collect())
+    neg_w = dict((r.term, r.weight) for r in tr.head_weights(spark, models.vocabulary, models.negative).collect())
     assert set(t for t in pos_w if t is not None) == set(models.vocabulary.terms)
     assert pos_w != neg_w
 
@@ -71,7 +71,7 @@ def test_model_set_save_reload_and_overwrite(spark, labelled, scratch):
     b = again.score(labelled, keep=["Input_id"]).orderBy("Input_id").collect()
     assert a == b
     reused, source = ms.load_or_train(spark, path, lambda: pytest.fail("must not train"))
-    assert source == "loaded" and list(reused.vocabulary.terms) == list(models.vocabulary.terms)
+    assert source == "loaded" and reused.vocabulary == models.vocabulary
     assert ms.save_models(spark, models, path, overwrite=True) == 2
 
 

@@ -41,8 +41,8 @@ def test_folds_partition_the_training_rows(report):
 
 
 def test_head_weights_cover_the_vocabulary_and_differ(spark, report):
-    pos = {r.term: r.weight for r in tr.head_weights(spark, report.models, "positive").collect()}
-    neg = {r.term: r.weight for r in tr.head_weights(spark, report.models, "negative").collect()}
+    pos = {r.term: r.weight for r in tr.head_weights(spark, report.models.vocabulary, report.models.positive).collect()}
+    neg = {r.term: r.weight for r in tr.head_weights(spark, report.models.vocabulary, report.models.negative).collect()}
     assert set(pos) - {None} == set(report.models.vocabulary.terms)
     assert all(math.isfinite(w) for w in pos.values())
     assert pos != neg
