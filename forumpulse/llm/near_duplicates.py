@@ -39,7 +39,7 @@ SIMILARITY = 0.8
 SHINGLE = 5
 MISS = 1e-6
 # Members outside the leader's component that are compared with a whole band pair by pair.
-FEW = 32
+FEW = 8
 _BLOCK, _REST_BLOCK = 256, 1024
 
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
