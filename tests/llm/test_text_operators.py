@@ -101,22 +101,33 @@ def test_packing_places_every_token_once(docs, tokenizer, ids):
     assert packing.pack(empty(docs), tokenizer).count() == 0
 
 
-def test_language_model_scores(docs, tokenizer, ids):
+@pytest.mark.parametrize("order", [2, 3, 5])
+def test_language_model_scores(docs, tokenizer, ids, order):
     from collections import Counter
     from math import log
 
     edged = [[-1, *x, -1] for x in ids]
-    pairs = Counter(p for x in edged for p in zip(x, x[1:]))
-    single = Counter()
-    for (a, _), n in pairs.items():
-        single[a] += n
-    total = sum(single.values())
-    for r in language_model.stupid_backoff(docs, tokenizer).collect():
+    counts = Counter(tuple(x[i - k: i]) for x in edged for k in range(1, order + 1) for i in range(max(k, 2), len(x) + 1))
+    total = sum(len(x) - 1 for x in edged)
+
+    def score(run):
+        if len(run) == 1:
+            return counts[run] / total
+        return counts[run] / counts[run[:-1]] if counts[run] > 1 else 0.4 * score(run[1:])
+
+    for r in language_model.stupid_backoff(docs, tokenizer, order=order).collect():
         x = edged[r.doc_id]
-        want = sum(log(pairs[p] / single[p[0]] if pairs[p] > 1 else 0.4 * single[p[1]] / total) for p in zip(x, x[1:]))
+        want = sum(log(score(tuple(x[max(0, i - order): i]))) for i in range(2, len(x) + 1))
         assert r.n_tokens == len(x) - 1 and abs(r.log_score - want) < 1e-6
 
 
+def test_language_model_prefers_phrases_that_occur(spark, tokenizer):
+    texts = ["a b c"] * 5 + ["x b d"] * 5 + ["a b d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.log_score for r in language_model.stupid_backoff(docs, tokenizer).collect()}
+    assert scores[10] < scores[0] - 0.5
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets = []
     for t in TEXTS:
