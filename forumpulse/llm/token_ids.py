@@ -5,9 +5,9 @@ leading space, a number, a run of marks or of white space) and then encodes
 each piece on its own. The same pieces come again and again, so ``TokenEncoder``
 finds the pieces of a whole slice with numpy, lets the ``tokenizers`` library
 encode each distinct piece once, and puts the ids together. The ids are those
-of ``Tokenizer.encode`` on the whole text; special tokens' strings are ordinary
-text. Files of another kind, and texts with characters that Unicode versions
-class differently, are encoded whole.
+of ``Tokenizer.encode`` on the whole text. Files of another kind, texts with
+characters that Unicode versions class differently, and texts with the string of
+an added token, which is cut out before the pieces, are encoded whole.
 """
 
 from __future__ import annotations
@@ -86,9 +86,9 @@ class TokenEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             parts = json.load(f)
+        self.added = [t["content"] for t in parts.get("added_tokens") or []]
         cut = parts.get("pre_tokenizer") or {}
         self.by_piece = (
             cut.get("type") == "ByteLevel" and not cut.get("add_prefix_space") and cut.get("use_regex", True)
@@ -140,7 +140,7 @@ class TokenEncoder:
         ends = np.concatenate([[0], np.cumsum((text.data & 0xC0) != 0x80)])[text.offsets]
         kinds, unsure = _character_classes()
         codes = np.frombuffer(whole.encode("utf-32-le", errors="replace"), np.uint32)
-        if not self.by_piece or len(codes) != ends[-1] or unsure[codes].any():
+        if not self.by_piece or len(codes) != ends[-1] or unsure[codes].any() or any(t in whole for t in self.added):
             return self._encode_whole(text)
         codes = np.insert(codes, ends[1:], _AFTER_LAST)
         marks = ends[1:] + np.arange(len(text))

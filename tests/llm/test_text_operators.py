@@ -65,8 +65,9 @@ def crc(ids) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def test_piecewise_encoding_equals_the_library(tokenizer):
-    parts = ["'s", "'", "s", " ", "  ", "\n", "ll", "'ll", "'re", "a", "1", "é", "中", "!", "😀", "'D", "²", "͸"]
+@pytest.mark.parametrize("added", [[], ["<|endoftext|>"]])
+def test_piecewise_encoding_equals_the_library(tokenizer, added):
+    parts = ["'s", "'", "s", " ", "  ", "\n", "ll", "'ll", "'re", "a", "1", "é", "中", "!", "😀", "'D", "²", "͸", *added]
     texts = ["".join(R.choice(parts) for _ in range(R.randrange(12))) for _ in range(3000)]
     plain = Tokenizer.from_file(tokenizer)
     for text in text_slices(pa.array(texts)):
