@@ -6,7 +6,9 @@ member of its own.
 
 The reader checks each record (compression, header, length, block digest). Where a
 check fails it looks for the next gzip member or version line that begins a sound
-record, goes on from there, and reports the bytes between as a gap.
+record, goes on from there, and reports the bytes between as a gap. That holds within
+a gzip member of several records too; of a member that breaks off or is damaged, the
+records before the damage are read.
 """
 
 from __future__ import annotations
@@ -106,22 +108,51 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     return header, block, stop + 4
 
 
-def _member(source, at: int) -> tuple[bytes, int] | None:
-    """(content, end) of the gzip member at ``at``, or None if it is damaged."""
+def _member(source, at: int) -> tuple[bytes, int | None]:
+    """(content, end) of the gzip member at ``at``; a damaged one has no end, and the content before the damage."""
     source.seek(at)
     unpack, parts, read = zlib.decompressobj(31), [], 0
-    try:
-        while not unpack.eof:
-            data = source.read(_READ if read else 1 << 16)
-            if not data:
-                return None
-            read += len(data)
+    while not unpack.eof:
+        data = source.read(_READ if read else 1 << 16)
+        if not data:
+            return b"".join(parts), None
+        read += len(data)
+        before = unpack.copy()
+        try:
             parts.append(unpack.decompress(data))
-    except zlib.error:
-        return None
+        except zlib.error:
+            try:
+                for i in range(len(data)):
+                    parts.append(before.decompress(data[i: i + 1]))
+            except zlib.error:
+                return b"".join(parts), None
     return b"".join(parts), at + read - len(unpack.unused_data)
 
 
+def _reach(source, at: int, length: int) -> int:
+    """Up to where the gzip member at ``at`` must be read for ``length`` bytes of its content."""
+    source.seek(at)
+    unpack = zlib.decompressobj(31)
+    while length > 0:
+        length -= len(unpack.decompress(unpack.unconsumed_tail or source.read(1 << 16), length))
+    return source.tell() - len(unpack.unconsumed_tail)
+
+
+def _sound_records(content: bytes) -> tuple[list[tuple[dict[str, str] | None, bytes]], int]:
+    """((header, block) of each sound record, without a header for what lies between them; end of the last one)."""
+    records, place, end = [], 0, 0
+    while 0 <= place < len(content):
+        one = _parse(content, place)
+        if one is None:
+            place = content.find(b"WARC/1.", place + 1)
+            continue
+        if place > end:
+            records.append((None, b""))
+        records.append(one[:2])
+        place = end = one[2]
+    return records, end
+
+
 def _plain(source, at: int) -> tuple[bytes, int] | None:
     """(record, end) of the uncompressed record at ``at``."""
     source.seek(at)
@@ -149,28 +180,33 @@ def _next_begin(source, at: int, size: int) -> int:
 
 
 def read_records(source) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
-    """(start, end, header, block) of each sound record, in order; a gap has no header."""
+    """(start, end, header, block) of each sound record, in order; a gap has no header.
+
+    Records and gaps within one gzip member have the start and end of what could be read of the member.
+    """
     size, at, gap = source.size(), 0, None
     while at < size:
         source.seek(at)
-        begin, records, place = source.read(8), [], 0
-        found = _member(source, at) if begin.startswith(b"\x1f\x8b\x08") else _plain(source, at) if begin.startswith(b"WARC/1.") else None
-        while found and place < len(found[0]):
-            one = _parse(found[0], place)
-            if one is None:
-                break
-            records.append(one[:2])
-            place = one[2]
-        if found and records and place == len(found[0]):
+        begin, records, end = source.read(8), [], None
+        if begin.startswith(b"\x1f\x8b\x08"):
+            content, end = _member(source, at)
+            records, last = _sound_records(content)
+            if records and end is None:
+                end = _reach(source, at, last - 1)  # short of the damage, which may follow at once
+            elif records and last < len(content):
+                records.append((None, b""))
+        elif begin.startswith(b"WARC/1.") and (found := _plain(source, at)) and (one := _parse(found[0], 0)):
+            records, end = [one[:2]], found[1]
+        if records:
             if gap is not None:
                 yield gap, at, None, b""
                 gap = None
             for header, block in records:
-                yield at, found[1], header, block
-            at = found[1]
+                yield at, end, header, block
+            at = end
         else:
             gap = at if gap is None else gap
-            at = _next_begin(source, at + 1, size)
+            at = end or _next_begin(source, at + 1, size)
     if gap is not None:
         yield gap, size, None, b""
 

@@ -1,5 +1,6 @@
 """Operators on whole texts against plain Python versions, on small rows made up here."""
 
+import gzip
 import hashlib
 import io
 import os
@@ -199,6 +200,11 @@ def test_personal_data_is_masked(spark):
     assert masked[5] == "write to [email] or call [phone] now" and masked[99] is None and masked[98] == ""
 
 
+class Source(io.BytesIO):
+    def size(self):
+        return len(self.getvalue())
+
+
 def test_archives_return_pages_and_skip_damage(spark):
     rows = [(1, "http://a", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://c", None), (4, "b\nc", ""), (5, "u", "é" * 99)]
     folder = new_folder(spark, "warc")
@@ -207,10 +213,6 @@ def test_archives_return_pages_and_skip_damage(spark):
     assert found["urn:page:2"].refers_to == "urn:page:1" and found["urn:page:4"].refers_to == "urn:page:3"
     assert bytes(found["urn:page:5"].payload).decode() == "é" * 99 and found["urn:page:2"].payload_bytes == 8
 
-    class Source(io.BytesIO):
-        def size(self):
-            return len(self.getvalue())
-
     records = [warc.page_record(i, None, os.urandom(50), None, "2026") for i in range(4)]
     broken = bytearray(b"".join(records))
     broken[len(records[0]) + len(records[1]) - 10] ^= 0xFF  # damaged on purpose
@@ -219,6 +221,25 @@ def test_archives_return_pages_and_skip_damage(spark):
     assert kinds == [(starts[0], False), (starts[1], True), (starts[2], False), (starts[3], False)]
 
 
+def test_sound_records_of_a_damaged_member_are_read():
+    # Random payloads, damaged on purpose.
+    records = [warc.page_record(i, None, os.urandom(5000), None, "2026") for i in range(4)]
+
+    def read(data):
+        return [h and int(h["warc-record-id"].strip("<>").split(":")[-1]) for _, _, h, _ in warc.read_records(Source(bytes(data)))]
+
+    broken = bytearray(b"".join(records))
+    broken[len(records[0]) + len(records[1]) - 10] ^= 0xFF
+    last = gzip.compress(warc.page_record(9, None, b"x", None, "2026"))
+    assert read(gzip.compress(broken) + last) == [0, None, 2, 3, 9]
+    for level in (0, 6):
+        whole = gzip.compress(b"".join(records), level)
+        assert read(whole) == [0, 1, 2, 3]
+        assert read(whole[:-2000]) == [0, 1, 2, None]
+        assert read(whole[:-3] + b"abc" + last) == [0, 1, 2, 3, None, 9]
+        assert read(whole[:-2000] + last) == [0, 1, 2, None, 9]
+
+
 def test_classifiers_on_documents_they_have_not_seen(spark):
     def rows(n, seed):
         r = random.Random(seed)
