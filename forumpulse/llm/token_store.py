@@ -8,7 +8,8 @@ zstandard. The file ends with an index of the blocks and documents:
 
     "TKPLANE1" | planes of block 0 | planes of block 1 | ... | index | index length (8 bytes)
 
-Numbers are little-endian. ``write_tokens`` names each file anew and reports
+Numbers are little-endian. The index has each document's id and its number of
+ids n, or ~n (a negative number) if the document's own id is null. ``write_tokens`` names each file anew and reports
 only those of finished tasks, so a repeated task leaves nothing half-written
 in a store.
 """
@@ -71,7 +72,10 @@ class PlaneWriter:
         self.held = 0
         out.write(_MAGIC)
 
-    def add(self, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+    def add(self, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, unnamed: np.ndarray | None = None) -> None:
+        """``unnamed`` tells which documents have a null id."""
+        if unnamed is not None:
+            lengths = np.where(unnamed, ~lengths, lengths)
         self.documents.append(np.stack([doc_ids.astype("<i8"), lengths.astype("<i8")], axis=1))
         self.waiting.append(ids)
         self.held += len(ids)
@@ -99,7 +103,7 @@ class PlaneWriter:
         return sum(b[0] for b in self.blocks)
 
 
-def read_file(source) -> Iterator[tuple[int, int, np.ndarray]]:
+def read_file(source) -> Iterator[tuple[int | None, int, np.ndarray]]:
     """(doc_id, ids before it in the file, its ids) of each document of one file, block by block."""
     size = source.size()
     source.seek(size - 8)
@@ -115,6 +119,8 @@ def read_file(source) -> Iterator[tuple[int, int, np.ndarray]]:
     blocks = iter(index["blocks"])
     held, first, start = np.zeros(0, "<u4"), 0, 0
     for doc_id, count in documents.tolist():
+        if count < 0:
+            doc_id, count = None, ~count
         parts, there = [held[first:]], len(held) - first
         while there < count:
             n, *sizes = next(blocks)
@@ -141,22 +147,23 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END
     """Encode ``docs`` (doc_id, text) and write the ids in ascending doc_id order; returns the files in order.
 
     Each document ends with ``end_id``; null and empty texts have only that. Rows with one doc_id follow
-    each other; a null doc_id is not allowed. Other columns are ignored. The returned list has one entry
-    for each task.
+    each other; those with a null doc_id come first. Other columns are ignored. The returned list has one
+    entry for each task.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where, path = open_folder(folder)
         where.create_dir(path, recursive=True)
         task, name, writer = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.tokens", None
         for batch in batches:
-            doc_ids = batch.column("doc_id").cast(pa.int64()).to_numpy()
+            doc_ids = batch.column("doc_id").cast(pa.int64())
+            unnamed, doc_ids = doc_ids.is_null().to_numpy(zero_copy_only=False), doc_ids.fill_null(0).to_numpy()
             for text in text_slices(batch.column("text"), SLICE_BYTES):
                 if writer is None:
                     out = where.open_output_stream(f"{path}/{name}", compression=None)
                     writer = PlaneWriter(out, plane_bits)
                 ids, bounds = encoder(tokenizer).encode(text)
-                own = doc_ids[text.first: text.first + len(text)]
-                writer.add(own, np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id).astype("<u4"))
+                own = slice(text.first, text.first + len(text))
+                writer.add(doc_ids[own], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id).astype("<u4"), unnamed[own])
         if writer is not None:
             count = writer.close()
             out.close()

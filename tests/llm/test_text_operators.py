@@ -89,6 +89,14 @@ def test_token_files_return_what_was_written(spark, docs, tokenizer, ids, plane_
     assert token_store.write_tokens(empty(docs), folder, tokenizer) == []
 
 
+def test_token_files_keep_documents_without_id(spark, tokenizer):
+    docs = spark.createDataFrame([(-5, "one"), (None, "two words"), (3, None), (None, "")], "doc_id long, text string")
+    folder = new_folder(spark, "tokens")
+    rows = token_store.read_tokens(spark, folder, token_store.write_tokens(docs, folder, tokenizer)).collect()
+    rows = sorted((r.start, r.doc_id, r.n_tokens) for r in rows)
+    assert [r[1] for r in rows] == [None, None, -5, 3] and sorted(r[2] for r in rows[:2]) == [1, len(Tokenizer.from_file(tokenizer).encode("two words").ids) + 1]
+
+
 def test_packing_places_every_token_once(docs, tokenizer, ids):
     rows = packing.pack(docs, tokenizer, capacity=512).collect()
     sequences = {}
