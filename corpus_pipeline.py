@@ -24,9 +24,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest doc_id, whether or not ids repeat."""
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = named.groupBy("component_id").agg(first).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

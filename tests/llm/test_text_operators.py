@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from forumpulse.llm import decontamination, language_model, near_duplicates, packing, personal_data
 from forumpulse.llm import quality, repeated_passages, token_ids, token_store, toxicity, warc
 from forumpulse.llm.storage import new_folder
@@ -153,6 +154,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_duplicates.near_duplicates(empty(docs)).count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_group_of_near_duplicates(spark):
+    same, other, third = TEXTS[7], " ".join(WORDS[:60]), " ".join(WORDS[100:160])
+    rows = [(5, same), (5, other), (1, same), (1, same), (None, third), (None, third), (None, same), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in left} == {(1, same), (5, other), (None, third), (7, None)} and len(left) == 4
+
+
 def test_repeated_passages_equal_brute_force(docs):
     words, first = [(t or "").split() for t in TEXTS], {}
     for d, w in enumerate(words):
