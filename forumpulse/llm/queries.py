@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumpulse.llm import decontamination, language_model, near_duplicates, packing, personal_data, quality, repeated_passages, token_store, toxicity, warc
+from forumpulse.llm import collocations, decontamination, language_model, near_duplicates, packing, personal_data, quality, repeated_passages, token_store, toxicity, warc
 from forumpulse.llm.storage import new_folder
 from forumpulse.llm.token_ids import default_tokenizer
 
@@ -100,3 +100,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document's tokens are under a model of all documents."""
     return language_model.stupid_backoff(table(spark, folder, "documents"), default_tokenizer())
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
