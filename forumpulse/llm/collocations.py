@@ -31,7 +31,8 @@ _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_MARKS.encode()))
 _SEPARATES = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 FILTER_BITS = 1 << 28
 _BUCKET_BITS = 4096 * 8  # of one value of bitmap_construct_agg
-_TALLY_WORDS = 1 << 21
+# Words counted at once; a longer piece is counted whole.
+_TALLY_WORDS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,15 +142,13 @@ def count_phrases(relation: DataFrame, size: int, known: list[GroupFilter]) -> D
         return pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, n.astype(np.int64)]], names=[*names, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size_held = [], 0
         for batch in batches:
-            held.append(batch.column("words").flatten().to_numpy().view(np.uint64))
-            size_held += len(held[-1])
-            if size_held >= _TALLY_WORDS:
-                yield tally(np.concatenate(held))
-                held, size_held = [], 0
-        if held:
-            yield tally(np.concatenate(held))
+            words = batch.column("words").flatten().to_numpy().view(np.uint64)
+            ends, at = np.flatnonzero(words == 0) + 1, 0
+            while at < len(words):
+                to = ends[min(np.searchsorted(ends, at + _TALLY_WORDS), len(ends) - 1)]
+                yield tally(words[at:to])
+                at = to
 
     return relation.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
