@@ -16,27 +16,40 @@ from forumpulse.llm.storage import stored
 from forumpulse.llm.token_ids import default_tokenizer
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """(text, rest): all columns but the text in one, so that none clashes with those the stages add."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``_apart`` rows with a key of their own, since a doc_id may be null or shared."""
+    return stored(_apart(docs).withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject. Each row is judged by its text alone; null texts stay."""
     weights = toxicity.fit_toxicity(docs, table(spark, folder, "labels"))
-    scored = toxicity.toxicity_scores(docs, weights)
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    scored = toxicity.toxicity_scores(_apart(docs), weights)
+    kept = F.col("text").isNull() | (F.col("score") < toxicity.THRESHOLD)
+    return scored.where(kept).select("text", "rest.*").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest doc_id, whether or not ids repeat."""
-    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    rows = _keyed(docs)
     groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
-    named = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    named = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "rest.doc_id"), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     kept = named.groupBy("component_id").agg(first).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    return rows.join(kept, "row_key", "left_semi").select("text", "rest.*").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are not contaminated with benchmark passages."""
-    gone = decontamination.contamination(docs, table(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Documents that are not contaminated with benchmark passages. Each row is judged by its text alone."""
+    rows = _keyed(docs)
+    judged = decontamination.contamination(rows.select(F.col("row_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    gone = judged.where("contaminated").select(F.col("doc_id").alias("row_key"))
+    return rows.join(gone, "row_key", "left_anti").select("text", "rest.*").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
