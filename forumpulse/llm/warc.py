@@ -91,6 +91,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> list[
     return sorted(row["name"] for row in rows.mapInArrow(write, "name string").collect())
 
 
+def _length(told: str) -> int | None:
+    """The number of bytes a header gives, or None if it is no number or more than any file holds."""
+    return int(told) if re.fullmatch("[0-9]{1,18}", told) else None
+
+
 def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
     """(header, block, end) of the record that begins at ``at``, or None if it isn't sound."""
     end = data.find(b"\r\n\r\n", at)
@@ -98,10 +103,10 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
         return None
     lines = data[at:end].decode("utf-8", errors="replace").split("\r\n")[1:]
     header = {k.strip().lower(): v.strip() for k, colon, v in (x.partition(":") for x in lines) if colon}
-    length = header.get("content-length", "")
-    if not length.isdecimal() or any(":" not in x or "\n" in x or "\r" in x for x in lines):
+    length = _length(header.get("content-length", ""))
+    if length is None or any(":" not in x or "\n" in x or "\r" in x for x in lines):
         return None
-    start, stop = end + 4, end + 4 + int(length)
+    start, stop = end + 4, end + 4 + length
     block, known = data[start:stop], header.get("warc-block-digest", "")
     if data[stop: stop + 4] != b"\r\n\r\n" or known.startswith("sha1:") and known[5:].upper() != digest(block):
         return None
@@ -154,13 +159,16 @@ def _sound_records(content: bytes) -> tuple[list[tuple[dict[str, str] | None, by
 
 
 def _plain(source, at: int) -> tuple[bytes, int] | None:
-    """(record, end) of the uncompressed record at ``at``."""
+    """(record, end) of the uncompressed record at ``at``, if the file has room for its length."""
     source.seek(at)
     data = source.read(1 << 16)
-    length = re.search(rb"\r\ncontent-length:\s*([0-9]+)", data.partition(b"\r\n\r\n")[0], re.IGNORECASE)
-    if not length:
+    while (head := data.find(b"\r\n\r\n")) < 0 and (more := source.read(len(data))):
+        data += more
+    told = re.search(rb"\r\ncontent-length:[ \t]*([^\r\n]*)", data[:max(head, 0)], re.IGNORECASE)
+    length = _length(told[1].decode("latin-1").strip()) if told else None
+    if length is None or at + head + 8 + length > source.size():
         return None
-    total = data.find(b"\r\n\r\n") + 8 + int(length[1])
+    total = head + 8 + length
     if total > len(data):
         data += source.read(total - len(data))
     return data[:total], at + total
@@ -224,7 +232,7 @@ def _row(name: str, start: int, end: int, header: dict[str, str] | None, block:
     length = len(payload)
     if kind == "revisit":
         told = re.search(rb"(?i)\r\ncontent-length:\s*([0-9]+)", head)
-        length, payload = int(told[1]) if told else None, None
+        length, payload = _length(told[1].decode()) if told else None, None
     else:
         known = digest(payload)
     return (name, start, end, kind, header.get("warc-record-id", "").strip("<>"), header.get("warc-refers-to", "").strip("<>") or None,
