@@ -17,7 +17,7 @@ per row):
 clause joined with ``_``; ``comment_grams`` is unigrams, then bigrams, then
 trigrams.
 
-All patterns are Java regular expressions without look-around.
+Patterns are Java regular expressions. They look behind only to begin at the start of a run.
 """
 
 from __future__ import annotations
@@ -41,8 +41,10 @@ LINK_TARGET = r"\((?:https?:|www\.|/r/|/u/)[^)]*\)"
 # that is neither a letter nor a digit, running up to the next space.
 BARE_URL = r"(^|[^\p{L}\p{N}])(?:https?:|www\.)[^ ]*"
 
-# Leading edge run, core, trailing edge run of one word.
-_WORD_PARTS = r"(?s)^([.!?,;:\"']*)(.*?)([.!?,;:\"']*)$"
+# Leading and trailing edge run of one word. A match begins only where a run does,
+# which keeps words with long runs inside linear.
+_LEADING = "^[.!?,;:\"']+"
+_TRAILING = r"(?<![.!?,;:\"'])[.!?,;:\"']+\z"
 # An edge run holding clause punctuation, either after a space (word start) or
 # before a space (word end). Spaces are doubled before splitting so that one
 # space never serves two runs. A match begins only where a run does, which keeps
@@ -113,9 +115,10 @@ def _chars_without_quotes(run: Column) -> Column:
 
 def word_tokens(word: Column) -> Column:
     """Tokens of one space-free word: detached punctuation, then the core, then punctuation."""
-    lead = F.regexp_extract(word, _WORD_PARTS, 1)
-    core = F.regexp_extract(word, _WORD_PARTS, 2)
-    trail = F.regexp_extract(word, _WORD_PARTS, 3)
+    lead = F.regexp_extract(word, _LEADING, 0)
+    rest = F.substring(word, F.length(lead) + 1, F.length(word))
+    trail = F.regexp_extract(rest, _TRAILING, 0)
+    core = F.substring(rest, F.lit(1), F.length(rest) - F.length(trail))
     core_arr = F.when(core == F.lit(""), _empty_strings()).otherwise(F.array(core))
     return F.concat(_chars_without_quotes(lead), core_arr, _chars_without_quotes(trail))
 

@@ -9,9 +9,8 @@ the comment``. Two kinds exist:
   with the vocabulary broadcast inside the model.
 * **Fixed stand-in heads** have weights derived from an MD5 of the term, so
   their scores are reproducible anywhere (used to check scoring and reports
-  independently of any fit). They are scored as a weight table: explode each
-  comment's distinct terms, broadcast-join the table (bounded by the
-  vocabulary cap) and sum per comment row.
+  independently of any fit). ``fixed_models`` puts these weights into models of
+  the same kind, so both are scored in the same way.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.scalars import salted_hash32
-from forumpulse.operators.skew import ROW_KEY
 
 FIXED_INTERCEPT = -1.25
 FIXED_WEIGHT_RANGE = 2001
@@ -43,48 +41,16 @@ def fixed_weight(head: str, term: Column) -> Column:
     return (F.pmod(h, F.lit(FIXED_WEIGHT_RANGE)) - F.lit(FIXED_WEIGHT_OFFSET)) / F.lit(FIXED_WEIGHT_SCALE)
 
 
-def fixed_head_weights(vocabulary: DataFrame) -> DataFrame:
-    """(term, w_pos, w_neg) over the vocabulary for the fixed stand-in heads."""
+def fixed_head_weights(vocabulary: DataFrame, key: str = "term") -> DataFrame:
+    """(key, w_pos, w_neg) over the vocabulary for the fixed stand-in heads."""
     term = F.col("term")
     return vocabulary.select(
-        "term",
+        key,
         fixed_weight("pos", term).alias("w_pos"),
         fixed_weight("neg", term).alias("w_neg"),
     )
 
 
-def score_with_weight_table(
-    rows: DataFrame,
-    weights: DataFrame,
-    carry: list[str],
-    grams: str = "grams",
-    intercept_pos: float = FIXED_INTERCEPT,
-    intercept_neg: float = FIXED_INTERCEPT,
-    key: str = ROW_KEY,
-) -> DataFrame:
-    """Score each row (unique ``key``) with a weight table; returns key, carry and both probabilities.
-
-    Terms are exploded inside the row's task and the broadcast weights joined
-    there, so the map-side partial aggregate already collapses each comment
-    to one row; only (key, carried columns, two sums) cross the shuffle, never
-    the text.
-    """
-    exploded = rows.select(key, *carry, F.explode_outer(F.array_distinct(F.col(grams))).alias("term"))
-    hits = exploded.join(F.broadcast(weights), "term", "left")
-    # The carried columns are fixed per key; grouping on them (rather than
-    # taking first()) keeps a hash aggregate and costs nothing extra.
-    sums = hits.groupBy(key, *carry).agg(
-        F.coalesce(F.sum("w_pos"), F.lit(0.0)).alias("z_pos"),
-        F.coalesce(F.sum("w_neg"), F.lit(0.0)).alias("z_neg"),
-    )
-    return sums.select(
-        key,
-        *carry,
-        sigmoid(F.lit(intercept_pos) + F.col("z_pos")).alias("pos_probability"),
-        sigmoid(F.lit(intercept_neg) + F.col("z_neg")).alias("neg_probability"),
-    )
-
-
 def class_one_probability(vector_col: str | Column) -> Column:
     """Second element (class 1) of a two-class probability vector, as a double."""
     c = F.col(vector_col) if isinstance(vector_col, str) else vector_col

@@ -22,6 +22,9 @@ QUOTE_MARK = "&gt"
 SARCASM_MARK = "/s"
 DEFAULT_SEED = 42
 HASH_BUCKETS = 10000
+# Tables up to this size are sent to every executor; a row counts its text and ROW_BYTES.
+MOST_BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 64
 
 
 def project_comments(comments: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -128,17 +131,26 @@ def split_train_test(labelled: DataFrame, train_fraction: float = 0.8, seed: int
     return labelled.withColumn("in_train", train_flag("Input_id", train_fraction, seed))
 
 
+def fit_to_broadcast(table: DataFrame, key: str) -> bool:
+    """Whether ``table``, a text ``key`` and a few numbers a row, is small enough to send to every executor."""
+    size = table.agg(F.sum(F.coalesce(F.octet_length(key), F.lit(0)) + ROW_BYTES)).first()[0]
+    return (size or 0) <= MOST_BROADCAST_BYTES
+
+
 def join_labels(comments: DataFrame, labels: DataFrame, target_tasks: int | None = None) -> DataFrame:
     """Pair each comments row with each label row of the same id; nothing is deduplicated.
 
     Output (body, labeldem, labelgop, labeldjt, Input_id), plus ``row_key``
     when the comments carry one and ``label_key`` when the labels carry one
-    (together they identify a pair). Hot comment ids are salted.
+    (together they identify a pair). Labels are made by hand and mostly few: measured to be small, they are
+    broadcast, and no comment moves. Otherwise both sides are shuffled, with hot comment ids salted.
     """
     left = comments.select("id", "body", *([ROW_KEY] if ROW_KEY in comments.columns else []))
     label_extra = [LABEL_KEY] if LABEL_KEY in labels.columns else []
     right = labels.select("Input_id", "labeldem", "labelgop", "labeldjt", *label_extra)
-    if ROW_KEY in left.columns:
+    if fit_to_broadcast(labels, "Input_id"):
+        joined = left.join(F.broadcast(right), left["id"] == right["Input_id"])
+    elif ROW_KEY in left.columns:
         hot = find_hot_keys(left.select("id"), "id", target_tasks)
         joined = salted_join(left, right, "id", "Input_id", hot, salt_by=[ROW_KEY])
     else:

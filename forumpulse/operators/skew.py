@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROW_KEY = "row_key"
-SPREAD_SETTING = "forumpulse.spreadPartitions"
+SPREAD_SETTING = "spark.forumpulse.spreadPartitions"
 _HOT_KEY = "__hot_key"
 _SALTS = "__salts"
 _SALT = "__salt"
@@ -41,7 +41,7 @@ def with_row_key(df: DataFrame, name: str = ROW_KEY) -> DataFrame:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``partitions`` tasks (default: the setting ``forumpulse.spreadPartitions``).
+    """Round-robin ``df`` over ``partitions`` tasks (default: the setting ``spark.forumpulse.spreadPartitions``).
 
     Without either, ``df`` stays as it is: large inputs already arrive in many
     file splits. Set it where a table is stored as few row groups, so that its

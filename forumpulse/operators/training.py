@@ -21,16 +21,19 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumpulse.operators import prepare as pp
-from forumpulse.operators.heads import class_one_probability
+from forumpulse.operators.heads import FIXED_INTERCEPT, class_one_probability, fixed_head_weights
 from forumpulse.operators.vocabulary import DEFAULT_MAX_TERMS, DEFAULT_MIN_DF, Vocabulary, fit_vocabulary
 
 HEADS = ("positive", "negative")
@@ -86,6 +89,28 @@ class TrainingReport:
     fold_metrics: list[tuple[str, int, int, int, float | None]] = field(default_factory=list)
 
 
+def linear_model(spark: SparkSession, prefix: str, weights: np.ndarray, intercept: float) -> LogisticRegressionModel:
+    """A logistic regression with known weights, which needs no fit."""
+    made = spark._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        f"linear-{prefix}", _py2java(spark.sparkContext, Vectors.dense(weights)), float(intercept))
+    return (LogisticRegressionModel(made).setFeaturesCol("features").setRawPredictionCol(f"{prefix}_raw")
+            .setProbabilityCol(f"{prefix}_prob").setPredictionCol(f"{prefix}_pred"))
+
+
+def fixed_models(spark: SparkSession, vocabulary: Vocabulary) -> StanceModels:
+    """The fixed stand-in heads over ``vocabulary``.
+
+    All weights are multiples of 1/8192, so sums are exact in any order.
+    """
+    numbered = vocabulary.to_df(spark).select("term_index", "term")
+    rows = fixed_head_weights(numbered, "term_index").collect()  # bounded by the vocabulary cap
+    weights = np.zeros((2, len(vocabulary)))
+    for row in rows:
+        weights[:, row["term_index"]] = row["w_pos"], row["w_neg"]
+    heads = [linear_model(spark, prefix, w, FIXED_INTERCEPT) for prefix, w in zip(("pos", "neg"), weights)]
+    return StanceModels(vocabulary, feature_model(vocabulary), *heads)
+
+
 def feature_model(vocabulary: Vocabulary) -> CountVectorizerModel:
     """Binary term-presence vectors over the vocabulary, in vocabulary order."""
     return CountVectorizerModel.from_vocabulary(

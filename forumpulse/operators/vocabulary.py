@@ -126,9 +126,7 @@ def approx_distinct_ngrams(docs_with_orders: DataFrame, rsd: float = 0.01) -> Da
     def numbered(n: int) -> Column:
         return F.transform(F.array_distinct(f"g{n}"), lambda x: F.struct(F.lit(n).alias("n"), x.alias("gram")))
 
-    gram = F.explode(F.concat(*[numbered(n) for n in (1, 2, 3)]))
-    counts = docs_with_orders.select(gram.alias("o")).agg(*[
-        F.approx_count_distinct(F.when(F.col("o.n") == n, F.col("o.gram")), rsd).cast("double").alias(f"n{n}") for n in (1, 2, 3)
-    ])
-    rows = F.array(*[F.struct(F.lit(n).alias("n"), F.col(f"n{n}").alias("distinct_grams")) for n in (1, 2, 3)])
-    return counts.select(F.inline(rows))
+    grams = docs_with_orders.select(F.inline(F.concat(*[numbered(n) for n in (1, 2, 3)])))
+    counts = grams.groupBy("n").agg(F.approx_count_distinct("gram", rsd).cast("double").alias("distinct_grams"))
+    none = docs_with_orders.sparkSession.range(1, 4).select(F.col("id").cast("int").alias("n"), F.lit(0.0).alias("distinct_grams"))
+    return counts.unionByName(none).groupBy("n").agg(F.max("distinct_grams").alias("distinct_grams"))

@@ -409,3 +409,34 @@ SELECT * FROM flags
 ORDER BY cid, link_id NULLS FIRST, timestamp NULLS FIRST, author_flair_text NULLS FIRST,
          c_score NULLS FIRST, s_score NULLS FIRST, pos_probability, neg_probability, p_test, n_test
 LIMIT 20"""
+
+# Each comment id once, by its newest crawl, in one row however often its thread is stored.
+REFRESH_SCORED_COMMENTS = FLAGGED_CTES.replace(
+    "  FROM comments\n  WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')",
+    "  FROM (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_utc DESC,"
+    " body DESC NULLS LAST, link_id DESC NULLS LAST, created_utc DESC NULLS LAST) = 1)\n"
+    "  WHERE body IS NOT NULL AND NOT starts_with(body, '&gt')",
+).replace("JOIN submissions b ON", "JOIN (SELECT DISTINCT id, 0 AS score FROM submissions) b ON") + """
+SELECT f.cid, f.link_id, f.timestamp, c.retrieved_utc, f.pos_probability, f.neg_probability, f.p_test, f.n_test
+FROM flags f JOIN (SELECT id, max(retrieved_utc) AS retrieved_utc FROM comments GROUP BY id) c ON c.id = f.cid"""
+
+SENTIMENT_DRIVERS_BY_DAY = FLAGGED_CTES + f"""
+, dated AS (
+  SELECT s.rk, {_date('timestamp')} AS Date FROM scored s JOIN submissions b ON s.link_id = b.id
+), days AS (
+  SELECT Date, count(*) AS day_rows FROM dated GROUP BY Date
+), found AS (
+  SELECT d.Date, t.term, count(*) AS n FROM dated d JOIN scoreable_terms t ON t.rk = d.rk JOIN weights w ON w.term = t.term GROUP BY ALL
+), overall AS (
+  SELECT term, sum(n) / (SELECT count(*) FROM dated) AS overall FROM found GROUP BY term
+), changes AS (
+  SELECT y.Date, w.*, coalesce(f.n, 0) / y.day_rows - coalesce(o.overall, 0) AS change
+  FROM days y CROSS JOIN weights w
+  LEFT JOIN found f ON f.Date IS NOT DISTINCT FROM y.Date AND f.term = w.term
+  LEFT JOIN overall o ON o.term = w.term
+), contributed AS (
+  SELECT 'positive' AS head, Date, term, round(w_pos * change, 9) AS contribution FROM changes
+  UNION ALL SELECT 'negative', Date, term, round(w_neg * change, 9) FROM changes
+)
+SELECT head, Date, CAST(row_number() OVER (PARTITION BY head, Date ORDER BY abs(contribution) DESC, term) AS INTEGER) AS rank, term, contribution
+FROM contributed QUALIFY rank <= 20"""

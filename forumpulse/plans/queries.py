@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.scalars import epoch_to_date as epoch_to_date_expr
 from forumpulse.functions.scalars import strip_link_prefix as strip_prefix_expr
+from forumpulse.operators import drivers as dr
 from forumpulse.operators import heads as hd
 from forumpulse.operators import model_store as ms
 from forumpulse.operators import prepare as pp
@@ -28,6 +29,7 @@ from forumpulse.operators import reports as rp
 from forumpulse.operators import text_jobs as tj
 from forumpulse.operators import training as tr
 from forumpulse.operators import vocabulary as vc
+from forumpulse.operators.scored_table import ScoredTable
 from forumpulse.operators.skew import ROW_KEY, spread, with_row_key
 from forumpulse.plans import scoring as sc
 from forumpulse.sources.tables import ForumTables
@@ -246,10 +248,13 @@ def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.fixed_head_scores(t.comments, t.submissions, t.labels)
 
 
-def threshold_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored comments with their thread's score and the positive / negative flags."""
+def threshold_flags(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
+    """Scored comments with their thread's score and the positive / negative flags.
+
+    Pass a fitted ``vocabulary`` to make several reports without fitting it again; all reports take one.
+    """
     t = ForumTables(spark, data_dir)
-    return sc.fixed_head_flags(t.comments, t.submissions, t.labels)
+    return sc.fixed_head_flags(t.comments, t.submissions, t.labels, vocabulary=vocabulary)
 
 
 def extract_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,9 +271,7 @@ def evaluate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ForumTables(spark, data_dir)
     rows = _stored_training_rows(t)
     vocab = vc.fit_vocabulary(rows)
-    weights = hd.fixed_head_weights(vocab.to_df(spark))
-    scored = hd.score_with_weight_table(rows, weights, [pp.LABEL_KEY, "labeldjt"])
-    scored = scored.select(
+    scored = tr.fixed_models(spark, vocab).score(rows, ["labeldjt"]).select(
         "pos_probability",
         "neg_probability",
         F.coalesce((F.col("labeldjt") == 1).cast("int"), F.lit(0)).alias("is_positive"),
@@ -287,34 +290,29 @@ def evaluate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports (fixed heads)
 
-def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagged rows with the fixed stand-in heads."""
-    return threshold_flags(spark, data_dir)
-
-
-def sentiment_by_thread(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_thread(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """Positive and negative shares per thread."""
-    return rp.sentiment_by_thread(_flags(spark, data_dir))
+    return rp.sentiment_by_thread(threshold_flags(spark, data_dir, vocabulary))
 
 
-def sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_day(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """Positive and negative shares per UTC day of posting."""
-    return rp.sentiment_by_day(_flags(spark, data_dir))
+    return rp.sentiment_by_day(threshold_flags(spark, data_dir, vocabulary))
 
 
-def sentiment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_state(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """Positive and negative shares per US state named in the author flair."""
-    return rp.sentiment_by_state(_flags(spark, data_dir))
+    return rp.sentiment_by_state(threshold_flags(spark, data_dir, vocabulary))
 
 
-def sentiment_by_comment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_comment_score(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """Positive and negative shares per comment vote score."""
-    return rp.sentiment_by_comment_score(_flags(spark, data_dir))
+    return rp.sentiment_by_comment_score(threshold_flags(spark, data_dir, vocabulary))
 
 
-def sentiment_by_submission_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_submission_score(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """Positive and negative shares per score of the thread's submission."""
-    return rp.sentiment_by_submission_score(_flags(spark, data_dir))
+    return rp.sentiment_by_submission_score(threshold_flags(spark, data_dir, vocabulary))
 
 
 def sentiment_by_community(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,34 +334,34 @@ def latest_crawl_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFram
     return daily.select("Date", F.col("rows").alias("comments"), "posprob", "negprob")
 
 
-def sentiment_by_state_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_state_and_day(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """Daily positive and negative shares per US state flair."""
-    return rp.sentiment_by_state_and_day(_flags(spark, data_dir))
+    return rp.sentiment_by_state_and_day(threshold_flags(spark, data_dir, vocabulary))
 
 
-def sentiment_reports_fixed_heads(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_reports_fixed_heads(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """The five share reports in one table, from one aggregation."""
-    return rp.all_reports(_flags(spark, data_dir))
+    return rp.all_reports(threshold_flags(spark, data_dir, vocabulary))
 
 
-def top_negative_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_negative_threads(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """The 20 threads with the highest negative share among threads with 50+ scored comments."""
-    return rp.top_negative_threads(_flags(spark, data_dir))
+    return rp.top_negative_threads(threshold_flags(spark, data_dir, vocabulary))
 
 
-def preview_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_scored(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """The 20 flagged rows with the smallest comment ids, for a quick look."""
-    return rp.preview(_flags(spark, data_dir))
+    return rp.preview(threshold_flags(spark, data_dir, vocabulary))
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """Share of comments each head flags at thresholds 0.05 to 0.95."""
-    return rp.threshold_sweep(_flags(spark, data_dir))
+    return rp.threshold_sweep(threshold_flags(spark, data_dir, vocabulary))
 
 
-def probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def probability_quantiles(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
     """Approximate deciles of each head's probability."""
-    return rp.probability_quantiles(_flags(spark, data_dir))
+    return rp.probability_quantiles(threshold_flags(spark, data_dir, vocabulary))
 
 
 def megathread_hourly_sentiment(spark: SparkSession, data_dir: str, thread: str | None = None) -> DataFrame:
@@ -397,6 +395,42 @@ def sampled_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("Date", F.col("rows").alias("comments"), "posprob", "negprob")
 
 
+def sentiment_drivers_by_day(
+    spark: SparkSession, data_dir: str, models: tr.StanceModels | None = None, k: int = 20
+) -> DataFrame:
+    """The ``k`` words and phrases that pushed each day's scores furthest from the overall level, per head.
+
+    Scores are those of the fixed stand-in heads, or of ``models``.
+    """
+    t = ForumTables(spark, data_dir)
+    models = models or tr.fixed_models(spark, sc.fit_stance_vocabulary(t.comments, t.labels))
+    scored = models.score(sc.scoreable_rows(t.comments), [ROW_KEY, "link_id", "timestamp", dr.term_indices().alias("terms")])
+    rows = sc.attach_threads(scored, t.comments, t.submissions)
+    return dr.top_drivers(dr.contributions(rows, models), k)
+
+
+def scored_table(spark: SparkSession, data_dir: str, path: str, models: tr.StanceModels | None = None) -> ScoredTable:
+    """The stored table of scored comments at ``path``; a new one gets ``models`` or the fixed stand-in heads."""
+    t = ForumTables(spark, data_dir)
+    return ScoredTable(spark, path, lambda: models or tr.fixed_models(spark, sc.fit_stance_vocabulary(t.comments, t.labels)))
+
+
+def refresh_scored_comments(spark: SparkSession, data_dir: str, path: str | None = None, days: int = 30) -> DataFrame:
+    """Bring a stored table of scored comments up to date and return it: one row per comment, by its newest crawl.
+
+    The comments table is taken in runs of so many ``days`` of crawling. A run that the table at ``path`` (default:
+    a new table) already holds is not read or scored again.
+    """
+    t = ForumTables(spark, data_dir)
+    table = scored_table(spark, data_dir, path or shared_folder(spark, "scored", uuid.uuid4().hex))
+    seconds = 86400 * days
+    first, last = t.comments_all_columns.agg(F.min("retrieved_utc"), F.max("retrieved_utc")).first()
+    for number in range(first // seconds, last // seconds + 1) if first is not None else ():
+        crawled = F.col("retrieved_utc").between(number * seconds, (number + 1) * seconds - 1)
+        table.take(f"{days}-days-{number}", t.comments_all_columns.where(crawled))
+    return table.current(t.submissions)
+
+
 # ---------------------------------------------------------------- trained heads
 
 def _training_rows(t: ForumTables) -> DataFrame:
@@ -409,11 +443,15 @@ def _stored_training_rows(t: ForumTables) -> DataFrame:
     return tr.materialize(_training_rows(t))[0]
 
 
-def train_stance_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validated heads saved as the folder's newest model set; one summary row per head."""
-    t = ForumTables(spark, data_dir)
-    report = tr.cross_validated_training(_training_rows(t))
-    ms.save_models(spark, report.models, model_set_path(spark, data_dir), overwrite=True)
+def train_stance_models(spark: SparkSession, data_dir: str, overwrite: bool = False) -> DataFrame:
+    """Cross-validated heads, saved for the folder; one summary row per head.
+
+    A set that is already saved stays in use, unless ``overwrite`` asks for the new one to follow it.
+    """
+    path = model_set_path(spark, data_dir)
+    report = tr.cross_validated_training(_training_rows(ForumTables(spark, data_dir)))
+    if overwrite or ms.describe(spark, path) != "complete":
+        ms.save_models(spark, report.models, path, overwrite)
     rows = [
         (head, len(report.models.vocabulary), report.train_rows, report.test_rows,
          report.cv_auc[head], report.test_auc[head])
@@ -452,12 +490,14 @@ def train_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_head_weights(spark, data_dir, "negative")
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> tuple[tr.StanceModels, str]:
-    """The model set of this input folder: loaded when complete, else trained and saved."""
+def saved_models(
+    spark: SparkSession, data_dir: str, path: str | None = None, overwrite: bool = False
+) -> tuple[tr.StanceModels, str]:
+    """The model set at ``path`` (default: that of this input folder): loaded when complete, else trained and saved."""
     t = ForumTables(spark, data_dir)
     return ms.load_or_train(
-        spark, model_set_path(spark, data_dir),
-        lambda: tr.cross_validated_training(_training_rows(t)).models,
+        spark, path or model_set_path(spark, data_dir),
+        lambda: tr.cross_validated_training(_training_rows(t)).models, overwrite,
     )
 
 
@@ -471,9 +511,14 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "path STRING, set_no INT, vocabulary_size BIGINT")
 
 
-def model_load_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reuse the folder's complete model set or train and save one; reports which happened."""
-    models, source = saved_models(spark, data_dir)
+def model_load_or_train(
+    spark: SparkSession, data_dir: str, path: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Reuse the complete model set at ``path``, or train and save one there; reports which happened.
+
+    Without a path, the folder's own set is meant. ``overwrite`` trains anew and lets the new set follow a complete or partial one.
+    """
+    models, source = saved_models(spark, data_dir, path, overwrite)
     return spark.createDataFrame([(source, len(models.vocabulary))], "source STRING, vocabulary_size BIGINT")
 
 

@@ -3,8 +3,7 @@
 ::
 
     comments ─ filter (body present, not a quote, not sarcastic)
-             ─ row_key ─ grams ─ score (weight table or trained heads)   [map side]
-             ─ shuffle on row_key (fixed heads only: one narrow row per comment)
+             ─ row_key ─ grams ─ score                                   [map side]
              ─ join submissions on thread, hot threads salted            [narrow rows]
              ─ thresholds ─ reports
 
@@ -22,8 +21,10 @@ from pyspark.sql import functions as F
 from forumpulse.functions.scalars import strip_link_prefix
 from forumpulse.operators import heads as hd
 from forumpulse.operators import prepare as pp
+from forumpulse.operators.drivers import term_indices
 from forumpulse.operators.skew import ROW_KEY, spread, with_row_key
 from forumpulse.operators.text_jobs import add_grams
+from forumpulse.operators.training import fixed_models
 from forumpulse.operators.vocabulary import DEFAULT_MAX_TERMS, DEFAULT_MIN_DF, Vocabulary, fit_vocabulary
 
 SCORED_CARRY = ["cid", "timestamp", "author_flair_text", "link_id", "c_score"]
@@ -80,28 +81,13 @@ def scoreable_rows(
 
 def score_fixed(rows: DataFrame, vocabulary: Vocabulary, keep: tuple[str, ...] = ()) -> DataFrame:
     """Scores of the fixed stand-in heads for ``scoreable_rows`` output."""
-    weights = hd.fixed_head_weights(vocabulary.to_df(rows.sparkSession))
-    return hd.score_with_weight_table(rows, weights, SCORED_CARRY + list(keep))
+    return fixed_models(rows.sparkSession, vocabulary).score(rows, [ROW_KEY, *SCORED_CARRY, *keep])
 
 
 def score_fixed_with_hits(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Like ``score_fixed`` plus ``hits``: the number of distinct vocabulary terms in the row."""
-    spark = rows.sparkSession
-    weights = hd.fixed_head_weights(vocabulary.to_df(spark))
-    exploded = rows.select(ROW_KEY, *SCORED_CARRY, F.explode_outer(F.array_distinct("grams")).alias("term"))
-    joined = exploded.join(F.broadcast(weights), "term", "left")
-    sums = joined.groupBy(ROW_KEY, *SCORED_CARRY).agg(
-        F.count("w_pos").alias("hits"),
-        F.coalesce(F.sum("w_pos"), F.lit(0.0)).alias("z_pos"),
-        F.coalesce(F.sum("w_neg"), F.lit(0.0)).alias("z_neg"),
-    )
-    return sums.select(
-        ROW_KEY,
-        *SCORED_CARRY,
-        "hits",
-        hd.sigmoid(F.lit(hd.FIXED_INTERCEPT) + F.col("z_pos")).alias("pos_probability"),
-        hd.sigmoid(F.lit(hd.FIXED_INTERCEPT) + F.col("z_neg")).alias("neg_probability"),
-    )
+    models = fixed_models(rows.sparkSession, vocabulary)
+    return models.score(rows, [ROW_KEY, *SCORED_CARRY, F.size(term_indices()).cast("long").alias("hits")])
 
 
 def attach_threads(

@@ -1,5 +1,6 @@
 """The vocabulary and the trained heads agree with Spark ML's own forms."""
 
+import math
 import os
 
 import pytest
@@ -31,19 +32,21 @@ def test_vocabulary_terms_equal_count_vectorizer(labelled):
     assert set(ours.terms) == set(theirs.vocabulary)
 
 
-def test_weight_table_scores_equal_model_transform(spark, labelled):
-    models = tr.train_without_validation(labelled)
+def test_scores_are_sums_of_term_weights(spark, labelled):
+    trained = tr.train_without_validation(labelled)
+    fixed = tr.fixed_models(spark, trained.vocabulary)
     keyed = labelled.withColumn("k", F.monotonically_increasing_id()).cache()
-    direct = {r.k: (r.pos_probability, r.neg_probability) for r in models.score(keyed, keep=["k"]).collect()}
-    pos = tr.head_weights(spark, models.vocabulary, models.positive)
-    neg = tr.head_weights(spark, models.vocabulary, models.negative)
-    weights = (pos.where("term IS NOT NULL").withColumnRenamed("weight", "w_pos")
-               .join(neg.where("term IS NOT NULL").withColumnRenamed("weight", "w_neg"), "term"))
-    via_table = hd.score_with_weight_table(
-        keyed, weights, [], intercept_pos=models.positive.intercept, intercept_neg=models.negative.intercept, key="k"
-    )
-    got = {r.k: (r.pos_probability, r.neg_probability) for r in via_table.collect()}
-    assert got.keys() == direct.keys()
-    for k, (p, n) in direct.items():
-        assert got[k][0] == pytest.approx(p, abs=1e-9)
-        assert got[k][1] == pytest.approx(n, abs=1e-9)
+    fixed_weights = hd.fixed_head_weights(trained.vocabulary.to_df(spark)).collect()
+    assert fixed.positive.coefficients.toArray().tolist() == [r["w_pos"] for r in fixed_weights]
+    for models in (trained, fixed):
+        pos = tr.head_weights(spark, models.vocabulary, models.positive)
+        neg = tr.head_weights(spark, models.vocabulary, models.negative)
+        weights = pos.where("term IS NOT NULL").withColumnRenamed("weight", "p").join(
+            neg.where("term IS NOT NULL").withColumnRenamed("weight", "n"), "term")
+        terms = keyed.select("k", F.explode_outer(F.array_distinct("grams")).alias("term"))
+        sums = terms.join(weights, "term", "left").groupBy("k").agg(F.coalesce(F.sum("p"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0.0)))
+        want = {r[0]: [1 / (1 + math.exp(-m.intercept - z)) for m, z in zip((models.positive, models.negative), r[1:])] for r in sums.collect()}
+        scored = models.score(keyed, keep=["k"]).collect()
+        assert len(scored) == len(want)
+        for r in scored:
+            assert [r.pos_probability, r.neg_probability] == pytest.approx(want[r.k], abs=1e-9)

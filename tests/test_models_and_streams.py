@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from forumpulse.operators import heads as hd
 from forumpulse.operators import model_store as ms
 from forumpulse.operators import training as tr
+from forumpulse.operators import vocabulary as vc
 from forumpulse.operators.text_jobs import add_grams
+from forumpulse.plans import queries as q
 from forumpulse.plans import scoring as sc
 from forumpulse.sources.tables import ForumTables, SchemaMismatch, read_comments
 from forumpulse.streaming import jobs as sj
@@ -180,3 +182,42 @@ def test_stream_names_a_missing_column(spark, data_root, scratch):
     ForumTables(spark, f"{data_root}/sf0.001").comments.drop("body").write.parquet(f"{scratch}/in/comments.parquet")
     with pytest.raises(Exception, match="body"):
         sj.comments_stream(spark, f"{scratch}/in")
+
+
+def test_a_restarted_stream_keeps_its_first_models(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    first, later = (tr.fixed_models(spark, vc.Vocabulary(terms, (10,) * len(terms))) for terms in (("the", "and"), ("you",)))
+    run = sj.StreamRun(f"{scratch}/run")
+    comments = ForumTables(spark, data_dir).comments.repartition(2, "id")
+    for models in (first, later):
+        # The same rows arrive again as new files.
+        comments.write.mode("append").parquet(f"{scratch}/in/comments.parquet")
+        sj.run_to_table(sj.flagged_stream(spark, data_dir, f"{scratch}/in", models=models, run=run), run)
+    times = spark.read.parquet(run.flags).groupBy("cid", "s_score", "c_score", "timestamp", "pos_probability").count()
+    assert times.where("count % 2 != 0").count() == 0 and times.count() > 100
+
+
+def test_totals_without_a_record_are_not_read(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    run = sj.StreamRun(f"{scratch}/run")
+    totals = sj.daily_totals(spark, data_dir, run)
+    before = sorted(map(str, totals.collect()))
+    totals.limit(1).write.parquet(f"{run.totals}/{'f' * 32}")  # as if the writing had been cut short
+    assert sorted(map(str, sj.daily_totals(spark, data_dir, run).collect())) == before and len(before) > 10
+
+
+def test_training_keeps_the_saved_set_unless_asked(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001") + "/"
+    path = q.model_set_path(spark, data_dir)
+    q.train_stance_models(spark, data_dir)
+    sets = len(ms._complete_sets(spark, path))
+    q.train_stance_models(spark, data_dir)
+    assert len(ms._complete_sets(spark, path)) == sets
+    q.train_stance_models(spark, data_dir, overwrite=True)
+    assert len(ms._complete_sets(spark, path)) == sets + 1
+
+
+def test_load_or_train_at_a_path_of_ones_own(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    runs = [q.model_load_or_train(spark, data_dir, f"{scratch}/set", overwrite).first() for overwrite in (False, False, True)]
+    assert [r.source for r in runs] == ["trained", "loaded", "trained"] and len({r.vocabulary_size for r in runs}) == 1

@@ -29,6 +29,12 @@ def test_flag_plan_is_jvm_only_and_never_shuffles_text(spark, data_root):
         assert "body#" not in cols and "grams#" not in cols, cols
 
 
+def test_few_labels_are_broadcast_and_no_comment_moves(spark, data_root):
+    for job in (q.join_labels, q.labelled_ngrams):
+        plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+        assert "BroadcastHashJoin" in plan and not _hash_exchange_inputs(plan)
+
+
 def test_comment_scan_reads_only_needed_columns(spark, data_root):
     plan = _plan(q.threshold_flags(spark, os.path.join(data_root, "sf0.001")))
     schemas = re.findall(r"ReadSchema: struct<(.*?)>\n", plan)

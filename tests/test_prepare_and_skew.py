@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from forumpulse.functions.scalars import epoch_to_date, strip_link_prefix
@@ -70,7 +71,9 @@ def test_sample_and_split_ignore_partitioning(spark):
     assert abs(share - 0.8) <= 3 * (0.16 / n) ** 0.5
 
 
-def test_join_labels_keeps_every_pair(spark):
+@pytest.mark.parametrize("most_bytes", [pp.MOST_BROADCAST_BYTES, 0])
+def test_join_labels_keeps_every_pair(spark, monkeypatch, most_bytes):
+    monkeypatch.setattr(pp, "MOST_BROADCAST_BYTES", most_bytes)
     comments = spark.createDataFrame(
         [("a", "x"), ("a", "x"), ("b", "y"), (None, "z"), ("c", None)], "id string, body string"
     )

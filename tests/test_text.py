@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -129,3 +131,11 @@ def test_ngram_count_law(spark, data_root):
         F.aggregate("__clauses", F.lit(0), lambda acc, c: acc + F.greatest(F.size(c) - 2, F.lit(0))).alias("law3"),
     )
     assert checked.where("n2 != law2 OR n3 != law3").count() == 0
+
+
+def test_long_punctuation_runs_inside_words_take_linear_time(spark):
+    word = "a" + "." * 200_000 + "b"
+    started = time.monotonic()
+    rows = tj.tokenize(spark.createDataFrame([("1", f"({word}.. '.{word}")], "id string, body string")).collect()
+    assert [r.token for r in rows] == ["(" + word, ".", ".", ".", word]
+    assert time.monotonic() - started < 20
