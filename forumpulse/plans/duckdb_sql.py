@@ -440,3 +440,14 @@ SENTIMENT_DRIVERS_BY_DAY = FLAGGED_CTES + f"""
 )
 SELECT head, Date, CAST(row_number() OVER (PARTITION BY head, Date ORDER BY abs(contribution) DESC, term) AS INTEGER) AS rank, term, contribution
 FROM contributed QUALIFY rank <= 20"""
+
+DISCUSSION_SESSIONS = FLAGGED_CTES + f"""
+, begun AS (
+  SELECT *, CAST(coalesce(timestamp - lag(timestamp) OVER (PARTITION BY link_id ORDER BY timestamp) > 3600, true) AS INTEGER) AS begins
+  FROM flags WHERE timestamp IS NOT NULL
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY link_id ORDER BY timestamp) AS session FROM begun
+)
+SELECT link_id, make_timestamp(min(timestamp) * 1000000) AS session_start, make_timestamp(max(timestamp) * 1000000) AS session_end,
+       count(*) AS comments, {_SHARES}
+FROM numbered GROUP BY link_id, session"""

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.scalars import epoch_to_date as epoch_to_date_expr
 from forumpulse.functions.scalars import strip_link_prefix as strip_prefix_expr
+from forumpulse.operators import change_points as cp
 from forumpulse.operators import drivers as dr
 from forumpulse.operators import heads as hd
+from forumpulse.operators import intervals as iv
 from forumpulse.operators import model_store as ms
 from forumpulse.operators import prepare as pp
 from forumpulse.operators import reports as rp
@@ -409,6 +411,17 @@ def sentiment_drivers_by_day(
     return dr.top_drivers(dr.contributions(rows, models), k)
 
 
+def opinion_change_points(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
+    """Periods of steady opinion, overall and per US state: where the daily shares really changed."""
+    return cp.opinion_periods(threshold_flags(spark, data_dir, vocabulary))
+
+
+def share_confidence_intervals(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
+    """95% intervals for the shares per day, state and score, allowing for comments of one thread being alike."""
+    columns = ["link_id", "timestamp", "author_flair_text", "c_score", "s_score", "p_test", "n_test"]
+    return iv.share_intervals(tr.materialize(threshold_flags(spark, data_dir, vocabulary).select(columns))[0])
+
+
 def scored_table(spark: SparkSession, data_dir: str, path: str, models: tr.StanceModels | None = None) -> ScoredTable:
     """The stored table of scored comments at ``path``; a new one gets ``models`` or the fixed stand-in heads."""
     t = ForumTables(spark, data_dir)
