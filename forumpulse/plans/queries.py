@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.scalars import epoch_to_date as epoch_to_date_expr
 from forumpulse.functions.scalars import strip_link_prefix as strip_prefix_expr
+from forumpulse.operators import calibration as cl
 from forumpulse.operators import change_points as cp
 from forumpulse.operators import drivers as dr
 from forumpulse.operators import heads as hd
@@ -586,11 +587,28 @@ def sentiment_reports_trained_heads(
     return rp.all_reports(sc.flag(sc.attach_threads(scored, comments, submissions)))
 
 
+def _heldout_scores(t: ForumTables, models: tr.StanceModels) -> DataFrame:
+    """Labelled rows that the heads were not trained on, with their probabilities."""
+    return models.score(pp.split_train_test(_training_rows(t)).where("NOT in_train"), keep=["labeldjt"])
+
+
 def heldout_flag_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the saved heads on labelled rows they were not trained on, by threshold."""
     models, _ = saved_models(spark, data_dir)
-    rows = pp.split_train_test(_training_rows(ForumTables(spark, data_dir))).where("NOT in_train")
-    return rp.flag_quality(models.score(rows, keep=["labeldjt"]))
+    return rp.flag_quality(_heldout_scores(ForumTables(spark, data_dir), models))
+
+
+def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved heads' probabilities for every scoreable comment, and the shares of true cases they stand for.
+
+    The calibration is fitted on held-out labelled rows once and stored with the heads.
+    """
+    t = ForumTables(spark, data_dir)
+    models, _ = saved_models(spark, data_dir)
+    calibration = ms.keep_calibration(
+        spark, model_set_path(spark, data_dir), lambda: cl.fit_calibration(tr.materialize(_heldout_scores(t, models))[0]))
+    return cl.calibrated(score_trained(t, models), calibration).select(
+        "cid", "link_id", "pos_probability", "neg_probability", "pos_calibrated", "neg_calibrated")
 
 
 def topic_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,3 +221,20 @@ def test_load_or_train_at_a_path_of_ones_own(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     runs = [q.model_load_or_train(spark, data_dir, f"{scratch}/set", overwrite).first() for overwrite in (False, False, True)]
     assert [r.source for r in runs] == ["trained", "loaded", "trained"] and len({r.vocabulary_size for r in runs}) == 1
+
+
+def test_comments_wait_for_threads_over_restarts(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    t = ForumTables(spark, data_dir)
+    models = tr.fixed_models(spark, vc.Vocabulary(("the", "and"), (10, 10)))
+    run = sj.StreamRun(f"{scratch}/run")
+    half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
+    waves = [{"comments": half}, {"submissions": half}, {"comments": ~half}, {"submissions": ~half}]
+    for number, wave in enumerate(waves):
+        for table, rows in wave.items():
+            getattr(t, table).where(rows).write.mode("append").parquet(f"{scratch}/in/{table}.parquet")
+        sj.run_to_table(sj.flagged_stream_with_late_threads(spark, data_dir, run, f"{scratch}/in", models=models), run)
+        assert number or spark.read.schema("cid string").parquet(run.flags).count() == 0
+    got = spark.read.parquet(run.flags).select(*sc.FLAG_COLUMNS).collect()
+    want = sc.fixed_head_flags(t.comments, t.submissions, t.labels, vocabulary=models.vocabulary).collect()
+    assert got and Counter(map(tuple, got)) == Counter(map(tuple, want))
