@@ -82,7 +82,7 @@ def least_matches(similarity: float = SIMILARITY, miss: float = MISS) -> list[in
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, sketch); the last two are null without words."""
+    """(row_key, doc_id, n_shingles, set_key, sketch); the last two are null without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, keys, sketches = [], [], []
@@ -94,10 +94,10 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                     keys.append(blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
                     sketches.append(sketch(own).tobytes() if len(own) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(sketches, pa.binary())], names=["doc_id", "n_shingles", "set_key", "sketch"])
+                [batch.column("row_key"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(sketches, pa.binary())], names=["row_key", "doc_id", "n_shingles", "set_key", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, sketch binary")
+    return docs.mapInArrow(run, "row_key long, doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -107,9 +107,9 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
             for text in text_slices(batch.column("text")):
                 words, bounds = word_hashes(text, lower=True)
                 sets += [shingle_set(words[a:b], size).tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_key"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "id long, shingles binary")
+    return docs.select("row_key", "text").mapInArrow(run, "id long, shingles binary")
 
 
 def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -215,20 +215,28 @@ def _in_blocks(mixed: DataFrame, values: DataFrame, percent: int, similarity: fl
     return rows.join(values, "id").groupBy("band", "block", "rest_block").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY, miss: float = MISS) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY, miss: float = MISS,
+                    key: str | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): n_shingles, component_id and kept.
 
     ``component_id`` is the smallest doc_id that links of similar documents lead to; ``kept`` marks the
     document of that id. Words are split at ASCII white space and A-Z lowered. Null texts and texts without
     words have no shingles and stay alone. Repeated rows have one component; of rows that share even the
-    doc_id all are kept. A null doc_id stays alone. Other columns are ignored.
+    doc_id all are kept. Different texts with one doc_id are compared like any others. A null doc_id stays
+    alone. Other columns are ignored.
+
+    ``key`` names a column of whole numbers that tells the rows of a stored ``docs`` apart. Without it the
+    rows are stored once more with such a column.
     """
-    sets = stored(_sets(docs, shingle), "shingle-sets")
+    rows = docs.select((F.col(key) if key else F.monotonically_increasing_id()).cast("long").alias("row_key"),
+                       F.col("doc_id").cast("long"), "text")
+    rows = rows if key else stored(rows, "keyed-documents")
+    sets = stored(_sets(rows, shingle), "shingle-sets")
     named = sets.where("set_key is not null and doc_id is not null")
-    classes = stored(named.groupBy("set_key").agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
-                     .select("set_key", F.col("first.doc_id").alias("id"), "first.sketch"), "classes")
+    classes = stored(named.groupBy("set_key").agg(F.min(F.struct("doc_id", "row_key", "sketch")).alias("first"))
+                     .select("set_key", F.col("first.row_key").alias("id"), "first.doc_id", "first.sketch"), "classes")
     members = stored(_shared(classes.select("id", _bands())), "bands")
-    full = stored(_full_sets(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle), "full-sets")
+    full = stored(_full_sets(rows.join(members.select(F.col("id").alias("row_key")).distinct(), "row_key", "left_semi"), shingle), "full-sets")
     percent = round(100 * similarity)
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -265,7 +273,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     links = links.unionByName(verified(pairs)).unionByName(_in_blocks(crowded, values, percent, similarity, miss))
     labels = connected_components(links)
 
-    names = classes.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
+    # A component is named by its smallest doc_id; the links are between rows.
+    lowest = labels.join(classes, "id").groupBy("component").agg(F.min("doc_id").alias("name"))
+    names = classes.join(labels.join(lowest, "component"), "id", "left").select("set_key", F.coalesce("name", "doc_id").alias("component"))
     result = sets.select("doc_id", "n_shingles", "set_key").join(names, "set_key", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return result.select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
