@@ -37,7 +37,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near duplicates: that with the smallest doc_id, whether or not ids repeat."""
     rows = _keyed(docs)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), key="doc_id")
     named = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "rest.doc_id"), "row_key")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
     kept = named.groupBy("component_id").agg(first).select("first.row_key")
