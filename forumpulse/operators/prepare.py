@@ -6,7 +6,7 @@ All of these are narrow except the two joins, which shuffle on their keys
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumpulse.functions.scalars import (
@@ -126,6 +126,20 @@ def fold_of(key: str, folds: int = 5, seed: int = DEFAULT_SEED):
     return F.pmod(salted_hash32(f"fold{seed}", key), F.lit(folds)).cast("int")
 
 
+def draw_by_weight(rows: DataFrame, weight: str, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` rows drawn one after another without replacement, each with chance weight / weight left, and their ``draw`` from 1.
+
+    Each row gets an exponential waiting time at the rate of its weight, from a hash of ``key`` and ``seed``; the
+    first to arrive are drawn. So tasks keep their own first ``n`` rows, and neither order nor partitioning matters.
+    Rows without a positive weight are never drawn.
+    """
+    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    waiting = F.try_divide(-F.log(chance), F.col(weight))
+    drawn = rows.where(F.col(weight) > 0).withColumn("waiting", waiting).orderBy("waiting", key).limit(n)
+    # At most n rows are left, so one task can number them.
+    return drawn.withColumn("draw", F.row_number().over(Window.orderBy("waiting", key))).drop("waiting")
+
+
 def split_train_test(labelled: DataFrame, train_fraction: float = 0.8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``in_train``; all rows of one Input_id land on the same side."""
     return labelled.withColumn("in_train", train_flag("Input_id", train_fraction, seed))

@@ -238,6 +238,28 @@ def reply_sentiment(flags: DataFrame) -> DataFrame:
     )
 
 
+def effect_on_authors(flags: DataFrame, thread: str | None, start: int | None) -> DataFrame:
+    """(took_part, period, authors, posprob, negprob): opinion outside ``thread`` before and after ``start``.
+
+    ``flags`` has author, link_id, timestamp and both flags. Only authors with rows in both periods count, each
+    with the same weight. Deleted authors are left out. A row without a time counts as after.
+    """
+    outside = ~F.col("link_id").eqNullSafe(F.lit(thread))
+    early = F.coalesce(F.col("timestamp") < F.lit(start), F.lit(False))
+    sums = [F.max(~outside).alias("took_part")]
+    for period, when in (("before", outside & early), ("after", outside & ~early)):
+        sums += [F.count_if(when).alias(period)]
+        sums += [F.sum(F.when(when, F.col(flag)).otherwise(0)).alias(f"{period}_{flag}") for flag in ("p_test", "n_test")]
+    authors = flags.where("author != '[deleted]'").groupBy("author").agg(*sums).where("before > 0 AND after > 0")
+    periods = F.array(*[
+        F.struct(F.lit(p).alias("period"), F.expr(f"try_divide({p}_p_test, {p})").alias("positive"),
+                 F.expr(f"try_divide({p}_n_test, {p})").alias("negative"))
+        for p in ("before", "after")
+    ])
+    return authors.select("took_part", F.inline(periods)).groupBy("took_part", "period").agg(
+        F.count(F.lit(1)).alias("authors"), F.avg("positive").alias("posprob"), F.avg("negative").alias("negprob"))
+
+
 def flag_quality(scored: DataFrame, label: str = "labeldjt") -> DataFrame:
     """Precision and recall per head at thresholds 0.05 to 0.95; one row each, also without input."""
     heads = {"positive": ("pos_probability", 1), "negative": ("neg_probability", -1)}

@@ -451,3 +451,35 @@ DISCUSSION_SESSIONS = FLAGGED_CTES + f"""
 SELECT link_id, make_timestamp(min(timestamp) * 1000000) AS session_start, make_timestamp(max(timestamp) * 1000000) AS session_end,
        count(*) AS comments, {_SHARES}
 FROM numbered GROUP BY link_id, session"""
+
+# Comments that answer each other in a circle count as answering none.
+REPLY_TREE_SENTIMENT = FLAGGED_CTES.replace("WITH ", "WITH RECURSIVE ", 1) + f"""
+, newest AS (
+  SELECT id, CASE WHEN starts_with(parent_id, 't1_') THEN substr(parent_id, 4) END AS parent FROM comments
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_utc DESC, parent_id DESC NULLS LAST) = 1
+), answers AS (
+  SELECT a.id, a.parent FROM newest a JOIN newest b ON a.parent = b.id
+), above AS (
+  SELECT id, parent FROM answers UNION SELECT v.id, a.parent FROM above v JOIN answers a ON v.parent = a.id
+), straight AS (
+  SELECT * FROM answers WHERE id NOT IN (SELECT id FROM above WHERE id = parent)
+), below AS (
+  SELECT id, parent FROM straight UNION SELECT v.id, a.parent FROM below v JOIN straight a ON v.parent = a.id
+)
+SELECT b.parent AS cid, count(*) AS replies, {_SHARES} FROM below b JOIN flags f ON f.cid = b.id GROUP BY b.parent"""
+
+_AUTHOR_FLAGS = FLAGGED_CTES.replace("author_flair_text,\n         substr(link_id, 4)", "author_flair_text, author,\n         substr(link_id, 4)", 1)
+DEBATE_EFFECT_ON_AUTHORS = _AUTHOR_FLAGS + """
+, debate AS (
+  SELECT substr(link_id, 4) AS t FROM comments WHERE link_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, t LIMIT 1
+), authored AS (
+  SELECT p.author, s.link_id = (SELECT t FROM debate) AS inside,
+         CASE WHEN s.timestamp < (SELECT min(created_utc) FROM submissions WHERE id = (SELECT t FROM debate)) THEN 'before' ELSE 'after' END AS period,
+         CAST(s.pos_probability > 0.2 AS INTEGER) AS p, CAST(s.neg_probability > 0.25 AS INTEGER) AS n
+  FROM scored s JOIN submissions b ON s.link_id = b.id JOIN scoreable p ON p.rk = s.rk WHERE p.author <> '[deleted]'
+), means AS (
+  SELECT author, period, avg(p) AS p, avg(n) AS n FROM authored WHERE NOT inside GROUP BY author, period
+  QUALIFY count(*) OVER (PARTITION BY author) = 2
+)
+SELECT author IN (SELECT author FROM authored WHERE inside) AS took_part, period, count(*) AS authors, avg(p) AS posprob, avg(n) AS negprob
+FROM means GROUP BY ALL"""

@@ -28,6 +28,7 @@ from forumpulse.operators import heads as hd
 from forumpulse.operators import intervals as iv
 from forumpulse.operators import model_store as ms
 from forumpulse.operators import prepare as pp
+from forumpulse.operators import reply_trees as rt
 from forumpulse.operators import reports as rp
 from forumpulse.operators import text_jobs as tj
 from forumpulse.operators import training as tr
@@ -429,14 +430,16 @@ def scored_table(spark: SparkSession, data_dir: str, path: str, models: tr.Stanc
     return ScoredTable(spark, path, lambda: models or tr.fixed_models(spark, sc.fit_stance_vocabulary(t.comments, t.labels)))
 
 
-def refresh_scored_comments(spark: SparkSession, data_dir: str, path: str | None = None, days: int = 30) -> DataFrame:
+def refresh_scored_comments(
+    spark: SparkSession, data_dir: str, path: str | None = None, days: int = 30, models: tr.StanceModels | None = None
+) -> DataFrame:
     """Bring a stored table of scored comments up to date and return it: one row per comment, by its newest crawl.
 
     The comments table is taken in runs of so many ``days`` of crawling. A run that the table at ``path`` (default:
-    a new table) already holds is not read or scored again.
+    a new table) already holds is not read or scored again. A new table gets ``models`` or the fixed stand-in heads.
     """
     t = ForumTables(spark, data_dir)
-    table = scored_table(spark, data_dir, path or shared_folder(spark, "scored", uuid.uuid4().hex))
+    table = scored_table(spark, data_dir, path or shared_folder(spark, "scored", uuid.uuid4().hex), models)
     seconds = 86400 * days
     first, last = t.comments_all_columns.agg(F.min("retrieved_utc"), F.max("retrieved_utc")).first()
     for number in range(first // seconds, last // seconds + 1) if first is not None else ():
@@ -645,3 +648,33 @@ def reply_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ForumTables(spark, data_dir)
     flags = sc.fixed_head_flags(t.comments_all_columns, t.submissions, t.labels, keep=("parent_id",))
     return rp.reply_sentiment(tr.materialize(flags.select("cid", "parent_id", "p_test", "n_test"))[0])
+
+
+def reply_tree_sentiment(spark: SparkSession, data_dir: str, vocabulary: vc.Vocabulary | None = None) -> DataFrame:
+    """Positive and negative shares over all replies below each comment, at any depth."""
+    comments = ForumTables(spark, data_dir).comments_all_columns
+    return rt.reply_tree_sentiment(threshold_flags(spark, data_dir, vocabulary), comments)
+
+
+def debate_effect_on_authors(
+    spark: SparkSession, data_dir: str, thread: str | None = None, vocabulary: vc.Vocabulary | None = None
+) -> DataFrame:
+    """Opinion before and after ``thread`` began (default: the busiest), of authors who joined it and of others."""
+    t = ForumTables(spark, data_dir)
+    thread = thread or sc.busiest_thread(t.comments)
+    start = t.submissions_all_columns.where(F.col("id") == F.lit(thread)).agg(F.min("created_utc")).first()[0]
+    flags = sc.fixed_head_flags(t.comments_all_columns, t.submissions, t.labels, vocabulary=vocabulary, keep=("author",))
+    return rp.effect_on_authors(flags, thread, start)
+
+
+def comments_to_label_next(spark: SparkSession, data_dir: str, n: int = 500, seed: int = pp.DEFAULT_SEED) -> DataFrame:
+    """``n`` unlabelled comments for annotators, drawn at random in favour of those the saved heads are least sure of."""
+    t = ForumTables(spark, data_dir)
+    models, _ = saved_models(spark, data_dir)
+    current = refresh_scored_comments(spark, data_dir, models=models)
+    p, q = F.col("pos_probability"), F.col("neg_probability")
+    open_ones = current.join(t.labels.select(F.col("Input_id").alias("cid")), "cid", "left_anti")
+    drawn = tr.materialize(pp.draw_by_weight(open_ones.withColumn("weight", p * (1 - p) + q * (1 - q)), "weight", "cid", n, seed))[0]
+    crawls = t.comments_all_columns.select(F.col("id").alias("cid"), "retrieved_utc", "body")
+    bodies = crawls.join(F.broadcast(drawn.select("cid", "retrieved_utc")), ["cid", "retrieved_utc"]).groupBy("cid").agg(F.max("body").alias("body"))
+    return drawn.join(bodies, "cid").select("draw", "cid", "body", "pos_probability", "neg_probability", "weight")

@@ -74,9 +74,9 @@ def read_comments(spark: SparkSession, path: str, keep_all: bool = False) -> Dat
     return check_columns(spark.read.parquet(path), COMMENTS_SCHEMA, "comments", keep_all)
 
 
-def read_submissions(spark: SparkSession, path: str) -> DataFrame:
-    """submissions(id, title, score) from Parquet."""
-    return check_columns(spark.read.parquet(path), SUBMISSIONS_SCHEMA, "submissions")
+def read_submissions(spark: SparkSession, path: str, keep_all: bool = False) -> DataFrame:
+    """submissions(id, title, score) from Parquet; with ``keep_all`` every stored column."""
+    return check_columns(spark.read.parquet(path), SUBMISSIONS_SCHEMA, "submissions", keep_all)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -103,6 +103,10 @@ class ForumTables:
     def submissions(self) -> DataFrame:
         return read_submissions(self.spark, table_path(self.folder, SUBMISSIONS_TABLE))
 
+    @property
+    def submissions_all_columns(self) -> DataFrame:
+        return read_submissions(self.spark, table_path(self.folder, SUBMISSIONS_TABLE), keep_all=True)
+
     @property
     def labels(self) -> DataFrame:
         return read_labels(self.spark, table_path(self.folder, LABELS_TABLE))
