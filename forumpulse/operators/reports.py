@@ -277,3 +277,21 @@ def flag_quality(scored: DataFrame, label: str = "labeldjt") -> DataFrame:
     return scored.agg(*counts).select(F.inline(F.array(*rows))).select(
         "*", F.try_divide("hits", "flagged").alias("precision"), F.try_divide("hits", "cases").alias("recall")
     )
+
+
+def contradicted_labels(scored: DataFrame) -> DataFrame:
+    """One row per head and labelled row: probability, and ``suspect`` where it contradicts the label.
+
+    A true case is suspect if it scores below the mean of all other rows, another row if it scores above
+    the mean of the true cases. Without rows to take a mean of, none is.
+    """
+    heads = F.array(*[
+        F.struct(F.lit(head).alias("head"), F.col(f"{head[:3]}_probability").alias("probability"), F.col("labeldjt").eqNullSafe(value).alias("case"))
+        for head, value in (("positive", 1), ("negative", -1))
+    ])
+    rows = scored.select("Input_id", "body", "labeldjt", F.inline(heads))
+    means = rows.groupBy("head").agg(F.avg(F.when(F.col("case"), F.col("probability"))).alias("of_cases"),
+                                     F.avg(F.when(~F.col("case"), F.col("probability"))).alias("of_others"))
+    against = F.when(F.col("case"), F.col("probability") < F.col("of_others")).otherwise(F.col("probability") > F.col("of_cases"))
+    return rows.join(F.broadcast(means), "head").select(  # two rows
+        "head", "Input_id", "body", "labeldjt", "probability", F.coalesce(against, F.lit(False)).alias("suspect"))

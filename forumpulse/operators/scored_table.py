@@ -1,8 +1,6 @@
 """A stored table of scored comments that grows with each crawl.
 
-Every run takes the comments of one crawl, scores them where they are read, and stores them in a folder
-of their own. A record that the run is complete is written last. So a run that fails leaves nothing that
-is read, and a run that is repeated finds its record and does nothing.
+Every run takes the comments of one crawl, scores them where they are read, and stores them once.
 
 A comment may be crawled many times. ``current`` chooses each comment's newest crawl among all runs. That choice
 does not depend on the order of the runs, and works on narrow rows: comment text is only compared
@@ -11,9 +9,6 @@ where two crawls of one comment have the same time and different texts.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +16,7 @@ from forumpulse.operators import heads as hd
 from forumpulse.operators import prepare as pp
 from forumpulse.operators.model_store import keep_models
 from forumpulse.operators.skew import find_hot_keys, salted_join, spread
+from forumpulse.operators.stored_runs import StoredRuns
 from forumpulse.operators.text_jobs import add_grams
 from forumpulse.operators.training import StanceModels, materialize
 
@@ -33,36 +29,23 @@ class ScoredTable:
     """The table at ``path``. ``make_models`` chooses the heads before the first run; they are stored with the table."""
 
     def __init__(self, spark: SparkSession, path: str, make_models):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.models: StanceModels = keep_models(spark, f"{self.path}/models", make_models)
-
-    def runs(self) -> dict[str, str]:
-        """Name and folder of each complete run."""
-        try:
-            records = self.spark.read.schema("name STRING, folder STRING").json(f"{self.path}/complete")
-        except AnalysisException:
-            return {}
-        return {r["name"]: r["folder"] for r in records.groupBy("name").agg(F.min("folder").alias("folder")).collect()}
+        self.stored = StoredRuns(spark, path, _ROWS)
+        self.models: StanceModels = keep_models(spark, f"{self.stored.path}/models", make_models)
 
     def take(self, name: str, comments: DataFrame) -> bool:
         """Score ``comments`` (all columns) as the run ``name``; False if that run is already complete."""
-        if name in self.runs():
-            return False
+        return self.stored.add(name, lambda: self._scored(comments))
+
+    def _scored(self, comments: DataFrame) -> DataFrame:
         body = F.col("body")
         wanted = body.isNotNull() & ~body.startswith(pp.QUOTE_MARK) & ~body.contains(pp.SARCASM_MARK)
         rows = pp.project_comments(comments.withColumn("raw_link", F.col("link_id")), ("raw_link", "retrieved_utc"))
         rows = rows.withColumns({"wanted": F.coalesce(wanted, F.lit(False)), "body_hash": F.when(body.isNotNull(), F.xxhash64(body))})
-        scored = self.models.score(add_grams(spread(rows)), [x.split()[0] for x in _ROWS.split(", ")[:-2]])
-        folder = uuid.uuid4().hex
-        scored.write.option("compression", "zstd").parquet(f"{self.path}/rows/{folder}")
-        record = self.spark.createDataFrame([(name, folder)], "name STRING, folder STRING")
-        record.coalesce(1).write.mode("append").json(f"{self.path}/complete")
-        return True
+        return self.models.score(add_grams(spread(rows)), [x.split()[0] for x in _ROWS.split(", ")[:-2]])
 
     def newest(self) -> DataFrame:
         """Each comment id's newest crawl among all runs: cid, retrieved_utc, timestamp and what it was scored."""
-        folders = [f"{self.path}/rows/{f}" for f in self.runs().values()]
-        rows = self.spark.read.schema(_ROWS).parquet(*folders) if folders else self.spark.createDataFrame([], _ROWS)
+        rows = self.stored.rows()
         narrow = ["retrieved_utc", "body_hash", "raw_link", "timestamp", *_PAYLOAD]
         chosen = materialize(rows.groupBy("cid").agg(
             F.max(F.struct(*narrow)).alias("newest"),

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
@@ -68,8 +69,11 @@ class StanceModels:
     def score(self, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Add pos_probability / neg_probability to rows carrying a ``grams`` column."""
         keep = keep if keep is not None else [c for c in rows.columns if c != "grams"]
-        with_features = self.features.transform(rows)
-        scored = self.negative.transform(self.positive.transform(with_features))
+        return self.score_features(self.features.transform(rows), keep)
+
+    def score_features(self, rows: DataFrame, keep: list[str]) -> DataFrame:
+        """Like ``score``, for rows that already carry their ``features``."""
+        scored = self.negative.transform(self.positive.transform(rows))
         return scored.select(
             *keep,
             class_one_probability("pos_prob").alias("pos_probability"),
@@ -144,8 +148,8 @@ def evaluator(head: str) -> BinaryClassificationEvaluator:
     )
 
 
-def training_table(labelled: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """Labelled rows with grams plus 0/1 targets (as doubles), ``in_train`` and ``fold``."""
+def training_table(labelled: DataFrame, settings: TrainingSettings, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled rows with grams plus 0/1 targets (as doubles), ``in_train`` and ``fold``, and the columns ``keep``."""
     label = F.col(settings.label_col)
     return labelled.select(
         "Input_id",
@@ -154,6 +158,7 @@ def training_table(labelled: DataFrame, settings: TrainingSettings) -> DataFrame
         F.coalesce((label == settings.negative_value).cast("double"), F.lit(0.0)).alias("negative"),
         pp.train_flag("Input_id", settings.train_fraction, settings.seed).alias("in_train"),
         pp.fold_of("Input_id", settings.folds, settings.seed).alias("fold"),
+        *keep,
     )
 
 
@@ -237,6 +242,27 @@ def train_topics(labelled: DataFrame, label_cols: dict[str, str], settings: Trai
             labelled.unpersist()
 
 
+def scores_by_other_folds(labelled: DataFrame, settings: TrainingSettings | None = None) -> DataFrame:
+    """Each labelled row's Input_id, body, label and probabilities from heads that learnt from other comments only.
+
+    The comment ids are dealt to folds, and each fold is scored by heads fitted on all the others. The
+    vocabulary, which no label enters, comes from all rows. Ids must fall into two folds at least.
+    """
+    s = settings or TrainingSettings()
+    labelled = materialize(labelled)[0]
+    vocab = fit_vocabulary(labelled, "grams", s.min_df, s.max_terms)
+    kept = ["Input_id", "body", s.label_col]
+    table = feature_model(vocab).transform(training_table(labelled, s, tuple(kept[1:])))
+    table = materialize(table.select(*kept, "features", *HEADS, "fold"))[0]
+
+    def score(fold: int) -> DataFrame:
+        models = fit_heads(table.where(F.col("fold") != fold).select("features", *HEADS), vocab, s)
+        return models.score_features(table.where(F.col("fold") == fold), kept)
+
+    with ThreadPoolExecutor(max_workers=max(1, s.parallelism // 2)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(score, range(s.folds)))
+
+
 def cross_validated_training(labelled: DataFrame, settings: TrainingSettings | None = None) -> TrainingReport:
     """Vocabulary on all labelled rows; per head, k-fold selection over the grid on the
     training share, a refit of the best setting, and AUC on the held-out share.

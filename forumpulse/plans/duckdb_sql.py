@@ -483,3 +483,23 @@ DEBATE_EFFECT_ON_AUTHORS = _AUTHOR_FLAGS + """
 )
 SELECT author IN (SELECT author FROM authored WHERE inside) AS took_part, period, count(*) AS authors, avg(p) AS posprob, avg(n) AS negprob
 FROM means GROUP BY ALL"""
+
+# Exact shares, as from summaries with no allowed error.
+TRENDING_TERMS = f"""
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, CAST(date_trunc('week', {_date('created_utc')}) AS DATE) AS week, {_grams(_clauses(_clean('body')))} AS grams
+  FROM comments WHERE created_utc IS NOT NULL
+), weeks AS (
+  SELECT week, count(*) AS n FROM docs GROUP BY week
+), found AS (
+  SELECT week, term, count(*) AS n FROM (SELECT DISTINCT doc, week, unnest(grams) AS term FROM docs) GROUP BY ALL
+), sides AS (
+  SELECT week, term, n, 0 AS earlier FROM found UNION ALL SELECT week + 7, term, 0, n FROM found
+), shares AS (
+  SELECT s.week AS week_start, s.term, CAST(sum(s.n) AS DOUBLE) / w.n AS share, CAST(sum(s.earlier) AS DOUBLE) / b.n AS earlier_share
+  FROM sides s JOIN weeks w ON w.week = s.week JOIN weeks b ON b.week + 7 = s.week GROUP BY s.week, s.term, w.n, b.n
+), grown AS (
+  SELECT *, (share + 0.01) / (earlier_share + 0.01) AS growth FROM shares
+)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY growth DESC, term) AS INTEGER) AS rank, term, share, earlier_share, growth
+FROM grown QUALIFY rank <= 20"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from forumpulse.operators import training as tr
 from forumpulse.operators import vocabulary as vc
 from forumpulse.operators.scored_table import ScoredTable
 from forumpulse.operators.skew import ROW_KEY, spread, with_row_key
+from forumpulse.operators.trending import ERROR, TermSummaries
 from forumpulse.plans import scoring as sc
 from forumpulse.sources.tables import ForumTables
 from forumpulse.session import shared_folder
@@ -430,6 +432,14 @@ def scored_table(spark: SparkSession, data_dir: str, path: str, models: tr.Stanc
     return ScoredTable(spark, path, lambda: models or tr.fixed_models(spark, sc.fit_stance_vocabulary(t.comments, t.labels)))
 
 
+def crawls(comments: DataFrame, days: int) -> Iterator[tuple[str, DataFrame]]:
+    """The comments in runs of so many ``days`` of crawling, each with a name that stays the same as the table grows."""
+    seconds = 86400 * days
+    first, last = comments.agg(F.min("retrieved_utc"), F.max("retrieved_utc")).first()
+    for number in range(first // seconds, last // seconds + 1) if first is not None else ():
+        yield f"{days}-days-{number}", comments.where(F.col("retrieved_utc").between(number * seconds, (number + 1) * seconds - 1))
+
+
 def refresh_scored_comments(
     spark: SparkSession, data_dir: str, path: str | None = None, days: int = 30, models: tr.StanceModels | None = None
 ) -> DataFrame:
@@ -440,14 +450,25 @@ def refresh_scored_comments(
     """
     t = ForumTables(spark, data_dir)
     table = scored_table(spark, data_dir, path or shared_folder(spark, "scored", uuid.uuid4().hex), models)
-    seconds = 86400 * days
-    first, last = t.comments_all_columns.agg(F.min("retrieved_utc"), F.max("retrieved_utc")).first()
-    for number in range(first // seconds, last // seconds + 1) if first is not None else ():
-        crawled = F.col("retrieved_utc").between(number * seconds, (number + 1) * seconds - 1)
-        table.take(f"{days}-days-{number}", t.comments_all_columns.where(crawled))
+    for name, rows in crawls(t.comments_all_columns, days):
+        table.take(name, rows)
     return table.current(t.submissions)
 
 
+def trending_terms(
+    spark: SparkSession, data_dir: str, path: str | None = None, days: int = 30, k: int = 20, error: float = ERROR
+) -> DataFrame:
+    """The ``k`` words and phrases that gained most from week to week.
+
+    Brings the daily summaries at ``path`` (default: new ones) up to date, in runs of so many ``days`` of crawling,
+    and answers from them. A run that they already hold is not read again. Shares may be too low by less than ``error``.
+    """
+    summaries = TermSummaries(spark, path or shared_folder(spark, "terms", uuid.uuid4().hex), error)
+    for name, rows in crawls(ForumTables(spark, data_dir).comments_all_columns, days):
+        summaries.take(name, rows)
+    return summaries.weekly(k)
+
+
 # ---------------------------------------------------------------- trained heads
 
 def _training_rows(t: ForumTables) -> DataFrame:
@@ -614,6 +635,11 @@ def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "cid", "link_id", "pos_probability", "neg_probability", "pos_calibrated", "neg_calibrated")
 
 
+def labels_to_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled comment by each head, and whether heads trained on other comments clearly contradict its label."""
+    return rp.contradicted_labels(tr.scores_by_other_folds(_training_rows(ForumTables(spark, data_dir))))
+
+
 def topic_sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily shares for each labelled topic, from two heads per topic."""
     t = ForumTables(spark, data_dir)
