@@ -3,12 +3,15 @@
 Patterns with checks find the well-formed cases: e-mail addresses, IP addresses,
 card numbers that pass the Luhn test and phone numbers. A semi-Markov conditional
 random field adds what belongs to the same kinds but is written otherwise, and
-keys and passwords. It looks at runs of tokens that hold a digit or an @, scores
+keys and passwords. It looks at runs of tokens that hold a digit or an @, that write an
+address in words, or that follow a word such as password and a colon. It scores
 every segment of up to ``LONGEST`` tokens as a whole (its shape, digits, checksum,
 the word before), and picks the best division of the run into segments and kinds.
 
-The field is trained on runs of at most ``TRAINING_RUNS`` from a sample of the
-documents themselves, labelled by the patterns.
+The field is trained on at most ``TRAINING_RUNS`` runs from a sample of the
+documents themselves, labelled by the patterns. What the patterns find is also
+written in ways that they don't know (addresses in words, numbers with 00 and in pairs,
+passwords of letters), so that the field learns these, too.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import merge
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +30,8 @@ from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 BASE_KINDS = KINDS[:4]
-LONGEST = 5
+LONGEST = 8
+_BLOCK = 1000  # tokens divided at once
 TRAINING_DOCUMENTS, TRAINING_RUNS = 20_000, 4_000
 
 Span = tuple[str, int, int]
@@ -39,6 +45,9 @@ _TELLING = re.compile(r"[0-9@]")
 _BLANK = re.compile(r"[\x20\x09-\x0D]")
 _TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 _SECRET = re.compile(r"(?=[^0-9]*[0-9][^0-9]*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_=\"/+-]{14,}")
+_WORDED = re.compile(r" [(\[]?at[)\]]? [A-Za-z0-9-]+(?: [(\[]?dot[)\]]? [A-Za-z0-9-]+)+")
+_NAME = re.compile(r"passwor[dt]|passwd|passphrase|pwd|secret|api[_-]?key", re.I)
+_NAMED = re.compile(rf"(?:{_NAME.pattern}) ?[:=] ?([^\x20\x09-\x0D]+)", re.I)
 _EDGES = ".,;:!?\"'"
 
 
@@ -83,36 +92,64 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """(word before, tokens as (start, end)) of each run of tokens that hold a digit or an @, one blank apart."""
-    tokens: list[tuple[int, int]] = []
-    before, place = "", 0
-    while found := _TELLING.search(text, place):
-        start = found.start()
-        while start > place and not _BLANK.match(text[start - 1]):
+def _written_places(text: str) -> Iterator[tuple[int, int]]:
+    """Where addresses are written in words (name at host dot org) and where values follow words such as password."""
+    words = ((max(0, m.start() - 1), m.end()) for m in _WORDED.finditer(text)) if " dot " in text or "dot]" in text or "dot)" in text else ()
+    return merge(words, (m.span(1) for m in _NAMED.finditer(text)))
+
+
+def telling_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of each token that holds a digit or an @, or belongs to what ``_written_places`` finds."""
+    place, marks = 0, _written_places(text)
+    mark, found = next(marks, None), _TELLING.search(text)
+    while True:
+        while mark and mark[1] <= place + 1:
+            mark = next(marks, None)
+        if found and found.start() < place:
+            found = _TELLING.search(text, place)
+        if not mark and not found:
+            return
+        at = found.start() if found else len(text)
+        if mark and mark[0] <= at:
+            at = max(mark[0], place)
+            at += bool(_BLANK.match(text, at))
+        start = at
+        while start > place and not _BLANK.match(text, start - 1):
             start -= 1
-        end = _BLANK.search(text, found.end())
-        end = end.start() if end else len(text)
-        if tokens and start != tokens[-1][1] + 1:
-            yield before, tokens
-            tokens = []
-        if not tokens:
-            words = text[max(0, start - 24): start].split()
-            before = words[-1].lower() if words else ""
-        tokens.append((start, end))
-        place = end
-    if tokens:
-        yield before, tokens
+        end = _BLANK.search(text, at)
+        place = end.start() if end else len(text)
+        if start < place:
+            yield start, place
+        elif not end:
+            return
+
+
+def runs(text: str) -> Iterator[tuple[str, Iterator[tuple[int, int]]]]:
+    """(word before, tokens as (start, end)) of each run of telling tokens that are one blank apart."""
+    def numbered() -> Iterator[tuple[int, tuple[int, int]]]:
+        number, last = 0, -1
+        for token in telling_tokens(text):
+            number += token[0] != last + 1
+            last = token[1]
+            yield number, token
+
+    for _, run in groupby(numbered(), key=lambda t: t[0]):
+        first = next(run)[1]
+        words = text[max(0, first[0] - 24): first[0]].rstrip(" :=").split()
+        yield words[-1].lower() if words else "", chain([first], (token for _, token in run))
 
 
 def segment_features(before: str, segment: str) -> list[str]:
     """What the field knows of a candidate as a whole."""
     core = segment.strip(_EDGES)
-    digits = re.sub(r"[^0-9]", "", core[:200])
-    shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]+", "9", core[:200]))
-    mixed = len(re.findall(r"[0-9]+", core[:200])) > 1 and shape.replace("a", "").replace("9", "") in ("", "=", '"')
-    return ["any", f"shape {shape[:12]}", f"digits {min(len(digits), 20)}", f"blanks {core.count(' ')}", f"begins {core[:1] if not core[:1].isalnum() else 'a9'[core[:1].isdigit()]}",
-            f"after {before[:12]}", f"checked {16 <= len(digits) <= 19 and passes_luhn(digits)}", f"mixed {mixed and len(core) >= 14}", f"at {'@' in core}"]
+    digits = re.sub(r"[^0-9]", "", core).removeprefix("00")
+    shape = re.sub(r"[A-Za-z]+", "a", re.sub(r"[0-9]+", "9", core))
+    mixed = shape.count("9") > 1 and shape.replace("a", "").replace("9", "") in ("", "=", '"')
+    begins = "00" if core.startswith("00") else core[:1] if not core[:1].isalnum() else "a9"[core[:1].isdigit()]
+    return ["any", f"shape {shape[:12]}", f"digits {min(len(digits), 20)}", f"blanks {min(core.count(' '), 5)}", f"begins {begins}",
+            f"after {before[:12]}", f"checked {16 <= len(digits) <= 19 and passes_luhn(digits)}", f"mixed {mixed and len(core) >= 14}",
+            f"at {'@' in core}", f"row {shape.startswith('9 9') and begins != '00'}", f"worded {' at' in core and bool(_WORDED.search(core))}",
+            f"named {bool(before and _NAME.search(before) or _NAMED.match(core))}"]
 
 
 class SegmentField:
@@ -120,20 +157,29 @@ class SegmentField:
 
     def __init__(self) -> None:
         self.weights: dict[tuple[str, int], float] = defaultdict(float)
-
-    def segments(self, text: str, before: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, int, float, list[str]]]:
+        self._scores: dict[tuple[str, ...], list[float]] = {}  # of features seen lately
+
+    def scores(self, features: list[str]) -> list[float]:
+        """The score of each kind, and last that of no kind."""
+        key = tuple(features)
+        if key not in self._scores:
+            if len(self._scores) > 10_000:
+                self._scores.clear()
+            self._scores[key] = [sum(self.weights.get((f, kind), 0.0) for f in features) for kind in (*range(len(KINDS)), -1)]
+        return self._scores[key]
+
+    def segments(self, text: str, before: str, tokens: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, float, list[str]]]:
         """(first token, token after the last, kind, score, features) of all candidates, by their end."""
-        out = []
         for j in range(1, len(tokens) + 1):
-            for i in range(max(0, j - LONGEST), j):
+            for i in range(j - 1, max(-1, j - 1 - LONGEST), -1):
                 features = segment_features(before if i == 0 else "", text[tokens[i][0]: tokens[j - 1][1]])
+                scores = self.scores(features)
                 for kind in range(-1 if j - i == 1 else 0, len(KINDS)):
-                    out.append((i, j, kind, sum(self.weights.get((f, kind), 0.0) for f in features), features))
-        return out
+                    yield i, j, kind, scores[kind], features
 
     def learn(self, text: str, before: str, tokens: list[tuple[int, int]], right: set[tuple[int, int, int]], rate: float) -> None:
         """One step up the gradient of the log-likelihood of the ``right`` division."""
-        candidates = self.segments(text, before, tokens)
+        candidates = list(self.segments(text, before, tokens))
         n = len(tokens)
         forward, backward = [0.0] + [-math.inf] * n, [-math.inf] * n + [0.0]
         for i, j, _, score, _ in candidates:
@@ -145,20 +191,45 @@ class SegmentField:
             if abs(step) > 1e-4:
                 for f in features:
                     self.weights[f, kind] += step
-
-    def best(self, text: str, before: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-        """The most likely division, as (first token, token after the last, kind) without tokens of no kind."""
+        self._scores.clear()
+
+    def divide(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """(start, end, kind) of the segments in the most likely division of each run.
+
+        Long runs are divided block by block, each up to where all that may follow agrees on what came before.
+        So the result is that of the whole run, and memory does not grow with it.
+        """
+        for before, run in runs(text):
+            tokens, more = [], True
+            while more:
+                wanted = max(_BLOCK, len(tokens))
+                new = list(islice(run, wanted))
+                tokens, more = tokens + new, len(new) == wanted
+                found, settled = self.best(text, before, tokens, more)
+                yield from ((tokens[i][0], tokens[j - 1][1], kind) for i, j, kind in found)
+                tokens, before = tokens[settled:], "" if settled else before
+
+    def best(self, text: str, before: str, tokens: list[tuple[int, int]], more: bool = False) -> tuple[list[tuple[int, int, int]], int]:
+        """The most likely division, as (first token, token after the last, kind) without tokens of no kind, and its end.
+
+        If ``more`` tokens follow, it ends where they cannot change it.
+        """
         score, back = [0.0] + [-math.inf] * len(tokens), [(0, -1)] * (len(tokens) + 1)
         for i, j, kind, own, _ in self.segments(text, before, tokens):
             if score[i] + own > score[j]:
                 score[j], back[j] = score[i] + own, (i, kind)
-        found, j = [], len(tokens)
+        ends = set(range(max(0, len(tokens) - LONGEST + 1), len(tokens) + 1)) if more else {len(tokens)}
+        while len(ends) > 1:
+            last = max(ends)
+            ends = ends - {last} | {back[last][0]}
+        settled = j = ends.pop()
+        found = []
         while j:
             i, kind = back[j]
             if kind >= 0:
                 found.append((i, j, kind))
             j = i
-        return found[::-1]
+        return found[::-1], settled
 
 
 def _add(a: float, b: float) -> float:
@@ -182,6 +253,30 @@ def _division(text: str, tokens: list[tuple[int, int]]) -> set[tuple[int, int, i
     return right
 
 
+# Invented, for documents that hold none or few: (word before, text, kind).
+_EXAMPLES = [(before, f"{name} at {host} dot {end}", 0) for before, name in (("", "anna"), ("to", "info"), ("mail", "j.doe"))
+             for host, end in (("example", "org"), ("mail dot example", "com"))]
+_EXAMPLES += [(before, "00 49 30 12 34 56 78 90"[:length], 3) for before in ("", "call", "phone") for length in (17, 20, 23)]
+_EXAMPLES += [(before, row, -1) for before in ("", "rooms", "in") for row in ("13 14 15", "2 3 4 5", "12 30", "1990 2000", "10 20 30 40 50 60")]
+_REPEATS = 5  # of these examples in each epoch
+
+
+def _rewritten(before: str, run: str, right: set[tuple[int, int, int]]) -> Iterator[tuple[str, str, int]]:
+    """(word before, text, kind) of what a divided run holds, written as the patterns don't know it."""
+    words = run.split()
+    for i, j, kind in sorted(right):
+        segment = " ".join(words[i:j]).strip(_EDGES)
+        if kind == KINDS.index("email") and segment.count("@") == 1:
+            yield before if i == 0 else "", segment.replace("@", " at ").replace(".", " dot "), kind
+        elif kind == KINDS.index("phone"):
+            digits = "00" + re.sub(r"[^0-9]", "", segment)
+            pairs = [digits[k: k + 2] for k in range(0, len(digits), 2)]
+            yield before if i == 0 else "", " ".join(pairs), kind
+            yield "", " ".join(pairs[1:]), -1  # a row of small numbers
+        elif kind == KINDS.index("secret"):
+            yield "password", re.sub(r"[^A-Za-z]", "", segment), kind
+
+
 def fit_field(docs: DataFrame, most_documents: int = TRAINING_DOCUMENTS, most_runs: int = TRAINING_RUNS, epochs: int = 5) -> SegmentField:
     """A field trained on runs of a bounded sample of ``docs`` (doc_id, text)."""
     chosen = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.xxhash64("doc_id").alias("place")).dropna()
@@ -192,17 +287,38 @@ def fit_field(docs: DataFrame, most_documents: int = TRAINING_DOCUMENTS, most_ru
             rows = []
             for place, text in zip(batch.column("place").to_pylist(), batch.column("text")):
                 text = text.as_py()
-                rows += [(place, before, text[tokens[0][0]: tokens[:12][-1][1]]) for before, tokens in runs(text)]
+                for before, run in runs(text):
+                    tokens = list(islice(run, 12))
+                    rows.append((place, before, text[tokens[0][0]: tokens[-1][1]]))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.string()))],
                                              names=["place", "before", "run"])
 
     found = docs.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(find, "place long, before string, run string")
     examples = found.distinct().orderBy(F.xxhash64("run", "place"), "before").limit(most_runs).collect()
+    return train_field([(row["before"], row["run"]) for row in examples], epochs)
+
+
+def train_field(examples: list[tuple[str, str]], epochs: int = 5) -> SegmentField:
+    """A field trained on (word before, run of tokens), and on what they hold in other forms."""
+    lessons = []
+
+    def teach(before: str, text: str, kind: int) -> None:
+        tokens = [m.span() for m in _TOKEN.finditer(text)]
+        if 0 < len(tokens) <= LONGEST:
+            lessons.append((text, before, tokens, {(0, len(tokens), kind)} if kind >= 0 else {(i, i + 1, -1) for i in range(len(tokens))}))
+
+    for before, run in examples:
+        tokens = [m.span() for m in _TOKEN.finditer(run)]
+        right = _division(run, tokens)
+        lessons.append((run, before, tokens, right))
+        for rewritten in _rewritten(before, run, right):
+            teach(*rewritten)
+    for example in _EXAMPLES * _REPEATS:
+        teach(*example)
     field = SegmentField()
     for epoch in range(epochs):
-        for row in examples:
-            tokens = [m.span() for m in _TOKEN.finditer(row["run"])]
-            field.learn(row["run"], row["before"], tokens, _division(row["run"], tokens), 0.3 / (1 + epoch))
+        for lesson in lessons:
+            field.learn(*lesson, 0.3 / (1 + epoch))
     field.weights = {k: round(w, 4) for k, w in field.weights.items() if abs(w) > 1e-3}
     return field
 
@@ -212,13 +328,11 @@ def find_spans(text: str, field: SegmentField) -> tuple[list[Span], list[Span]]:
     base = pattern_spans(text)
     ends = sorted((b, a) for _, a, b in base)
     added = []
-    for before, tokens in runs(text):
-        for i, j, kind in field.best(text, before, tokens):
-            a, b = tokens[i][0], tokens[j - 1][1]
-            a, b = a + len(text[a:b]) - len(text[a:b].lstrip(_EDGES)), b - len(text[a:b]) + len(text[a:b].rstrip(_EDGES))
-            near = bisect_left(ends, (a + 1, 0))
-            if a < b and not any(start < b for _, start in ends[near: near + len(KINDS)]):
-                added.append((KINDS[kind], a, b))
+    for a, b, kind in field.divide(text):
+        a, b = a + len(text[a:b]) - len(text[a:b].lstrip(_EDGES)), b - len(text[a:b]) + len(text[a:b].rstrip(_EDGES))
+        near = bisect_left(ends, (a + 1, 0))
+        if a < b and not any(start < b for _, start in ends[near: near + len(KINDS)]):
+            added.append((KINDS[kind], a, b))
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
