@@ -31,7 +31,9 @@ _ENDS_PIECE = np.isin(np.arange(256), list(PIECE_MARKS.encode()))
 _SEPARATES = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 FILTER_BITS = 1 << 28
 _BUCKET_BITS = 4096 * 8  # of one value of bitmap_construct_agg
-# Words counted at once; a longer piece is counted whole.
+# Words of a stored row. Readers hold thousands of rows at once, so their memory depends on this, not on the texts.
+ROW_WORDS = 512
+# Words counted at once.
 _TALLY_WORDS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -107,13 +109,20 @@ def _slice_words(text: TextSlice, salts: np.ndarray, frequent: GroupFilter) -> n
     return out[1:][(out[1:] != 0) | (out[:-1] != 0)]
 
 
-def occurrences(docs: DataFrame, frequent: GroupFilter) -> DataFrame:
-    """The occurrences of frequent words in text order: rows of word keys, with a 0 after each piece."""
+def occurrences(docs: DataFrame, frequent: GroupFilter, longest: int) -> DataFrame:
+    """The occurrences of frequent words in text order: rows of word keys, with a 0 after each piece.
+
+    A row has ROW_WORDS keys. If its text goes on, the next ``longest`` - 1 follow, so that it holds every phrase that
+    begins among its own.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             salts = _salts(batch.column("lang"))
-            rows = [w for s in text_slices(batch.column("text")) if len(w := _slice_words(s, salts, frequent))]
-            if rows:
+            for text in text_slices(batch.column("text")):
+                words = _slice_words(text, salts, frequent)
+                rows = [words[i: i + ROW_WORDS + longest - 1] for i in range(0, len(words), ROW_WORDS)]
+                if not rows:
+                    continue
                 offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rows).view(np.int64)))], names=["words"])
@@ -126,7 +135,9 @@ def count_phrases(relation: DataFrame, size: int, known: list[GroupFilter]) -> D
     names = [f"w{i + 1}" for i in range(size)]
     schema = ", ".join(f"{x} long" for x in [*names, "n"])
 
-    def tally(words: np.ndarray) -> pa.RecordBatch:
+    def tally(rows: pa.ListArray) -> pa.RecordBatch:
+        words = rows.flatten().to_numpy().view(np.uint64)
+        sizes = rows.value_lengths().to_numpy()
         # keys[i] is the phrase that begins at places[i]; a longer one needs its neighbour among the phrases as well.
         places = np.flatnonzero(words)
         keys = words[places]
@@ -137,18 +148,17 @@ def count_phrases(relation: DataFrame, size: int, known: list[GroupFilter]) -> D
             if level - 1 < len(known):
                 passed = known[level - 1].may_hold(keys)
                 places, keys = places[passed], keys[passed]
+        own = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < ROW_WORDS
+        places, keys = places[own[places]], keys[own[places]]
         _, first, n = np.unique(keys, return_index=True, return_counts=True)
         columns = [words[places[first] + i].view(np.int64) for i in range(size)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in [*columns, n.astype(np.int64)]], names=[*names, "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column("words").flatten().to_numpy().view(np.uint64)
-            ends, at = np.flatnonzero(words == 0) + 1, 0
-            while at < len(words):
-                to = ends[min(np.searchsorted(ends, at + _TALLY_WORDS), len(ends) - 1)]
-                yield tally(words[at:to])
-                at = to
+            step = max(1, _TALLY_WORDS // ROW_WORDS)
+            for at in range(0, batch.num_rows, step):
+                yield tally(batch.column("words").slice(at, step))
 
     return relation.mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
@@ -217,7 +227,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(word_counts(docs), "word-counts")
     frequent = stored(with_word_keys(words.where(F.col("n") >= least)), "frequent-words")
-    relation = stored(occurrences(docs, GroupFilter(frequent)), "occurrences")
+    relation = stored(occurrences(docs, GroupFilter(frequent), longest), "occurrences")
     levels, known = [], []
     for size in range(2, longest + 1):
         counted = count_phrases(relation, size, known).where(F.col("n") >= least)

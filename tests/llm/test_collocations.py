@@ -61,6 +61,14 @@ def test_equal_to_a_plain_count(spark, monkeypatch, longest):
     assert sorted(tuple(x) for x in found) == sorted(plain(rows, longest, 10, 50, 40))
 
 
+def test_stored_rows_stay_short_however_long_a_text_is(spark):
+    docs = spark.createDataFrame([("en", "a b " * 20000), ("en", "a, b. " * 20000)], "lang string, text string")
+    frequent = co.GroupFilter(co.with_word_keys(co.word_counts(docs)))
+    sizes = [len(r["words"]) for r in co.occurrences(docs, frequent, 3).collect()]
+    assert max(sizes) <= co.ROW_WORDS + 2
+    assert sum(sizes) >= 40000
+
+
 def test_nothing_to_find(spark):
     schema = "lang string, text string"
     assert co.collocations(spark.createDataFrame([], schema)).collect() == []
