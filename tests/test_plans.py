@@ -75,3 +75,8 @@ def test_thread_join_is_salted_exactly_when_a_thread_is_hot(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert all(2 <= r[1] <= 16 for r in hot)
     assert ("__r_salt" in plan) == bool(hot)
+
+
+def test_heads_of_all_topics_share_one_feature_vector(spark, data_root):
+    plan = q.topic_sentiment_by_day(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS features#") == 1
