@@ -77,6 +77,12 @@ def test_thread_join_is_salted_exactly_when_a_thread_is_hot(spark, data_root):
     assert ("__r_salt" in plan) == bool(hot)
 
 
+def test_every_body_is_cleaned_once(spark, data_root):
+    for job in (q.split_clauses, q.tokenize):
+        plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("lower(") == 1
+
+
 def test_heads_of_all_topics_share_one_feature_vector(spark, data_root):
     plan = q.topic_sentiment_by_day(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("AS features#") == 1
