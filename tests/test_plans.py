@@ -86,3 +86,16 @@ def test_every_body_is_cleaned_once(spark, data_root):
 def test_heads_of_all_topics_share_one_feature_vector(spark, data_root):
     plan = q.topic_sentiment_by_day(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("AS features#") == 1
+
+
+def test_text_read_by_one_task_is_parsed_by_every_core(spark):
+    from pyspark.sql import functions as F
+
+    from forumpulse.plans import scoring as sc
+
+    comments = spark.range(0, 2000, 1, 1).selectExpr(
+        "CAST(id AS STRING) AS id", "'a b' AS body", "id AS created_utc", "'' AS author_flair_text", "'t3_a' AS link_id", "id AS score")
+    assert comments.select(F.spark_partition_id()).distinct().count() == 1
+    tasks = sc.scoreable_rows(comments).select("cid", F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert len(tasks) >= spark.sparkContext.defaultParallelism
+    assert sum(t["count"] for t in tasks) == 2000
