@@ -83,6 +83,16 @@ def test_every_body_is_cleaned_once(spark, data_root):
         assert plan.count("lower(") == 1
 
 
+def test_marks_are_deleted_without_looking_up_every_character(spark):
+    from forumpulse.operators import text_jobs as tj
+
+    rows = spark.createDataFrame([("1", "*so* [it] __is__ #1")], "id string, body string")
+    grams = tj.comment_ngrams(rows)
+    plan = grams._jdf.queryExecution().analyzed().toString()
+    assert "replace(" in plan and "translate(" not in plan
+    assert grams.first().grams[:4] == ["so", "it", "is", "1"]
+
+
 def test_heads_of_all_topics_share_one_feature_vector(spark, data_root):
     plan = q.topic_sentiment_by_day(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("AS features#") == 1
