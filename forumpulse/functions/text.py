tokenize: find all tokens of a text with one pattern

Symptom: tokenize took 729 JVM seconds a GB of input.
Evidence: nearly all of it was spent in the stage that splits texts, which called interpreted functions on every single word.
Fix: one regular expression without lookarounds lists a text's tokens, in compiled code and in time linear in the text.
Effect: at 1 GB of input CPU 1076 -> 505 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5544 -> 2303 s, shuffle 8.94 -> 8.94 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 5.37 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1037 -> 501 s, shuffle 1.49 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -45,11 +45,6 @@ LINK_TARGET = r"\((?:https?:|www\.|/r/|/u/)[^)]*\)"
 # that is neither a letter nor a digit, running up to the next space.
 BARE_URL = r"(^|[^\p{L}\p{N}])(?:https?:|www\.)[^ ]*"
 
-EDGE_CHARS = ".!?,;:\"'"
-# Leading and trailing edge run of one word. A match begins only where a run does,
-# which keeps words with long runs inside linear.
-_LEADING = "^[.!?,;:\"']+"
-_TRAILING = r"(?<![.!?,;:\"'])[.!?,;:\"']+\z"
 # A whole run of edge characters at a word's start or end: one that holds clause
 # punctuation breaks the clause, one of quotes alone is dropped. Only where an edge
 # character stands do the patterns look around, and a match begins only where a run
@@ -58,10 +53,10 @@ _EDGE, _QUOTE, _STOP = "[.!?,;:\"']", "[\"']", "[.!?,;:]"
 _WITH_STOP = rf"(?:(?<={_STOP})|{_QUOTE}*+{_STOP}){_EDGE}*+"
 _CLAUSE_BREAK = rf"{_EDGE}(?<!{_EDGE}{{2}})(?:(?<=(?<![^ ]){_EDGE}){_WITH_STOP}|{_WITH_STOP}(?![^ ]))"
 _EDGE_QUOTES = rf"{_QUOTE}(?<!{_QUOTE}{{2}})(?:(?<=(?<![^ ]){_QUOTE}){_QUOTE}*+|{_QUOTE}*+(?![^ ]))"
-
-
-def _empty_strings() -> Column:
-    return F.array().cast("array<string>")
+# A token is clause punctuation at a word's edge, or the rest of the word, which may hold edge characters only
+# before others. The quantifiers never give back, which keeps long runs linear here, too.
+_INNER = "[^ .!?,;:\"']"
+_TOKEN = rf"{_STOP}|{_INNER}++(?:{_EDGE}++{_INNER}++)*+"
 
 
 def _col(c: Column | str) -> Column:
@@ -113,31 +108,14 @@ def clean_text(body: Column | str) -> Column:
 CLEANING_STEPS = (normalize_text, strip_markup_marks, strip_link_targets, strip_urls)
 
 
-def _chars_without_quotes(run: Column) -> Column:
-    kept = F.regexp_replace(run, "[\"']", "")
-    return F.filter(F.split(kept, ""), lambda ch: ch != F.lit(""))
-
-
-def word_tokens(word: Column) -> Column:
-    """Tokens of one space-free word: detached punctuation, then the core, then punctuation."""
-    edges = F.concat(F.left(word, F.lit(1)), F.right(word, F.lit(1)))
-    plain = F.translate(edges, EDGE_CHARS, "") == edges
-    return F.when(plain, F.array(word)).otherwise(_detached(word))
-
-
-def _detached(word: Column) -> Column:
-    lead = F.regexp_extract(word, _LEADING, 0)
-    rest = F.substring(word, F.length(lead) + 1, F.length(word))
-    trail = F.regexp_extract(rest, _TRAILING, 0)
-    core = F.substring(rest, F.lit(1), F.length(rest) - F.length(trail))
-    core_arr = F.when(core == F.lit(""), _empty_strings()).otherwise(F.array(core))
-    return F.concat(_chars_without_quotes(lead), core_arr, _chars_without_quotes(trail))
+def word_tokens(words: Column) -> Column:
+    """Tokens of words with spaces between: for each word detached punctuation, then the core, then punctuation."""
+    return F.regexp_extract_all(words, F.lit(_TOKEN), F.lit(0))
 
 
 def tokens(clean: Column | str) -> Column:
     """Word and punctuation tokens of cleaned text, in order."""
-    words = F.filter(F.split(_col(clean), " "), lambda w: w != F.lit(""))
-    return F.flatten(F.transform(words, word_tokens))
+    return word_tokens(_col(clean))
 
 
 def clauses(clean: Column | str) -> Column:

@@ -83,6 +83,11 @@ def test_every_body_is_cleaned_once(spark, data_root):
         assert plan.count("lower(") == 1
 
 
+def test_tokens_need_no_function_call_for_each_word(spark, data_root):
+    plan = q.tokenize(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode(" in plan and "lambda" not in plan
+
+
 def test_marks_are_deleted_without_looking_up_every_character(spark):
     from forumpulse.operators import text_jobs as tj
 

@@ -139,3 +139,17 @@ def test_long_punctuation_runs_inside_words_take_linear_time(spark):
     rows = tj.tokenize(spark.createDataFrame([("1", f"({word}.. '.{word}")], "id string, body string")).collect()
     assert [r.token for r in rows] == ["(" + word, ".", ".", ".", word]
     assert time.monotonic() - started < 20
+
+
+def test_tokens_of_odd_bodies(spark):
+    bodies = [None, "", " ", "\"'", "'.\"!", "a\".'b'.", "'", "...", "a.'", "\U0001f600. .\U0001f600"] + ["it's. so"] * 2
+    rows = tj.tokenize(spark.createDataFrame([(None, b) for b in bodies], "id string, body string")).collect()
+    want = [(i, t) for b in bodies for i, t in enumerate(brute.tokens(brute.clean(b or "")))]
+    assert sorted((r.pos, r.token) for r in rows) == sorted(want)
+    assert len(rows) == 2 + 2 + 3 + 2 + 4 + 2 * 3
+
+
+def test_tokens_of_very_long_words(spark):
+    body = "a." * 300_000 + "b" + "!" * 1000
+    rows = tj.tokenize(spark.createDataFrame([("1", body)], "id string, body string")).collect()
+    assert len(rows) == 1001 and rows[0].token == body[:600_001]
